@@ -39,9 +39,15 @@ def clean_stage_preview(spark: SparkSession, tables_dir: str, n: int = 5, show:
     return sample
 
 
-def clean_reviews_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full clean stage on the latest export file (surviving columns kept)."""
-    return pipelines.clean_full(latest_file_rows(spark, tables_dir).select(*PAYLOAD_COLUMNS))
+def clean_reviews_full(spark: SparkSession, tables_dir: str, all_columns: bool = False) -> DataFrame:
+    """Full clean stage on the latest export file.
+
+    The stage keeps every surviving column; the result carries the
+    always-present ones (rating, the flag and the five review columns) unless
+    ``all_columns``.
+    """
+    cleaned = pipelines.clean_full(latest_file_rows(spark, tables_dir).select(*PAYLOAD_COLUMNS))
+    return cleaned if all_columns else cleaned.select(*pipelines.LABELLED_COLUMNS[:-1])
 
 
 def valid_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:

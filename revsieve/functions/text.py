@@ -39,6 +39,11 @@ WORD_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
 HIDDEN_PATTERN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
 LINK_PATTERN = r"(?is)<a(?:\s[^>]*)?>.*?</a\s*>"
 TAG_PATTERN = r"<[a-zA-Z/!][^>]*>"
+# Everything that separates text pieces when links are dropped with their text.
+SPLIT_NO_LINKS_PATTERN = (
+    r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
+    r"|<a(?:\s[^>]*)?>.*?</a\s*>|<[a-zA-Z/!][^>]*>"
+)
 # "Looks like HTML": a '<' followed on the same line by a later '>'.
 MARKUP_HINT_PATTERN = r"<[^>\n]*>"
 NON_ASCII_PATTERN = r"[^\x00-\x7F]"
@@ -105,11 +110,13 @@ def html_to_text(c: Column | str) -> Column:
 def html_to_text_no_links(c: Column | str) -> Column:
     """Remove markup and link elements with their text; join text pieces with a space.
 
-    Each piece between tags is stripped of whitespace, empty pieces are dropped,
-    the rest joined with one space, references decoded and the result lower-cased.
+    Removed elements (comments, scripts, styles, links) and tags all separate
+    text pieces.  Each piece is stripped of whitespace, empty pieces are
+    dropped, the rest joined with one space, references decoded and the result
+    lower-cased.  Splitting (rather than a repeated-group regex) keeps the
+    regex engine's stack flat on inputs with thousands of adjacent tags.
     """
-    no_links = F.regexp_replace(remove_hidden_markup(c), LINK_PATTERN, "")
-    pieces = F.split(no_links, TAG_PATTERN)
+    pieces = F.split(_col(c), SPLIT_NO_LINKS_PATTERN)
     pieces = F.array_remove(F.transform(pieces, strip_whitespace), "")
     return F.lower(decode_entities(F.array_join(pieces, " ")))
 

@@ -13,6 +13,7 @@ from revsieve.schema import PAYLOAD_COLUMNS
 from revsieve.sources import landing
 from revsieve.sources.selection import rows_of_file, rows_of_files
 from revsieve.sources.tables import landing_files, review_exports
+from revsieve.sources.workspace import shared_root
 
 LABELLED_BY_FILE_COLUMNS = ["export_file", *pipelines.LABELLED_COLUMNS]
 
@@ -102,3 +103,12 @@ def length_by_sentiment(labelled: DataFrame) -> DataFrame:
 def text_length_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned review length by sentiment over every file's labelled output."""
     return length_by_sentiment(labelled_by_file(spark, tables_dir))
+
+
+def sentiment_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a text classifier for sentiment on the curated reviews and score the held-out ones."""
+    from revsieve.models.sentiment import train_and_score
+
+    shared_root(spark)
+    curated = upsert_curated_reviews(spark, tables_dir).checkpoint(eager=True)
+    return train_and_score(curated)

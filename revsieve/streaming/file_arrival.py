@@ -2,17 +2,20 @@
 
 The stream source lists the landing folder with the ``binaryFile`` format and
 selects only path, modification time and length, so file contents are not
-read by the source.  Each micro-batch (``maxFilesPerTrigger`` files, default
-one) is handled in ``foreachBatch``: the file's header is read, the file is
-checked against the export rules, and its rows are read with a declared
-all-text schema (:func:`revsieve.sources.csv_files.read_export_files`) and
-handed to the per-file job.  Export files can carry different headers, which
+read by the source.  Each micro-batch is handled in ``foreachBatch``: every
+file's header line is read, the file is checked against the export rules,
+and the rows are read with a declared all-text schema
+(:func:`revsieve.sources.csv_files.read_export_files`) and handed to the job.  Export files can carry different headers, which
 one positional CSV stream schema cannot map by name; reading each file by its
 own header keeps every column in place.
 
-Progress is checkpointed, so a restart resumes after the last committed
-file.  Every per-file result is written to its own folder with overwrite,
-so a replayed micro-batch replaces what it wrote instead of duplicating it.
+Each micro-batch (at most ``maxFilesPerTrigger`` files) runs as one
+distributed job; the per-file stages group by ``export_file``, so every file
+is still cleaned, de-duplicated and reported alone.  Progress is
+checkpointed, so a restart resumes after the last committed file.  Every
+per-file result lands in its own partition folder, written with dynamic
+partition overwrite, so a replayed micro-batch replaces what it wrote
+instead of duplicating it.
 Late-landing files keep an old modification time; ``maxFileAge`` is set wide
 so the source does not ignore them.
 """
@@ -21,14 +24,13 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
-from revsieve.operators.curate import file_versions, newest_versions, CURATED_COLUMNS
+from revsieve.operators.curate import CURATED_COLUMNS, file_versions, newest_versions
 from revsieve.operators.profiles import quality_counts
 from revsieve.plans import pipelines
 from revsieve.schema import PAYLOAD_COLUMNS, REQUIRED_COLUMNS
@@ -39,8 +41,8 @@ from revsieve.sources.csv_files import parse_header
 SKIP_SCHEMA = "export_file string, reason string, missing array<string>"
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """New files of the landing folder, oldest modification first, one trigger per file."""
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """New files of the landing folder, oldest modification first, a bounded number per trigger."""
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -52,11 +54,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
-def partition_folder(root: str, column: str, value: str) -> str:
-    """Hive-style folder for one value, escaped so Spark's partition discovery restores it."""
-    return f"{root.rstrip('/')}/{column}={quote(value, safe='')}"
-
-
 def _relative(path: str, relative_to: str) -> str:
     tail = relative_to.rstrip("/").split(":", 1)[-1].lstrip("/")
     p = path.split(":", 1)[-1].lstrip("/")
@@ -68,8 +65,17 @@ def _header(spark: SparkSession, path: str) -> str | None:
     return None if first is None else first[0]
 
 
-# A per-file job: (spark, the file's rows, export_file, file modification time).
-FileJob = Callable[[SparkSession, DataFrame, str, object], None]
+# A batch job: (spark, rows of one or more files with export_file and file_modified).
+FileJob = Callable[[SparkSession, DataFrame], None]
+
+
+def _write_per_file(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write one folder per export file, replacing only the folders of the files present."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_file")
+    if fmt == "csv":
+        writer.options(**csv_files.CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
+    else:
+        writer.parquet(path)
 
 
 def per_file_batches(
@@ -80,16 +86,22 @@ def per_file_batches(
     pattern: str = "*.csv",
     required: list[str] = REQUIRED_COLUMNS,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that validates each landed file and runs ``job`` on its rows."""
+    """A ``foreachBatch`` handler: validate the landed files, then run ``job`` on their rows at once.
+
+    The micro-batch holds at most ``maxFilesPerTrigger`` file entries (path,
+    time, length), so collecting it is bounded.  Jobs keep every file's
+    result apart by grouping on ``export_file``.
+    """
     name_re = glob_to_regex(pattern)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         import re
 
+        ok, skipped = [], []
         for f in batch.collect():
             export_file = _relative(f["path"], relative_to)
             name = posixpath.basename(f["path"])
-            reason, missing = None, None
+            reason, missing, header = None, None, None
             if name.startswith(".") or name.startswith("_"):
                 reason = "hidden"
             elif not re.match(name_re, name):
@@ -102,15 +114,15 @@ def per_file_batches(
                 missing = [c for c in required if names is None or c not in names]
                 if header is None or missing:
                     reason = "bad_header"
-            skip_path = partition_folder(skipped_dir, "export_file", export_file)
-            if reason is not None:
-                spark.createDataFrame([(reason, missing)], "reason string, missing array<string>").write.mode(
-                    "overwrite"
-                ).parquet(skip_path)
-                continue
-            files = spark.createDataFrame([(f["path"], header)], "file_path string, header_line string")
-            rows = csv_files.read_export_files(spark, files, relative_to=relative_to)
-            job(spark, rows, export_file, f["modificationTime"])
+            if reason is None:
+                ok.append((f["path"], header))
+            else:
+                skipped.append((export_file, reason, missing))
+        if skipped:
+            _write_per_file(spark.createDataFrame(skipped, SKIP_SCHEMA), skipped_dir)
+        if ok:
+            files = spark.createDataFrame(ok, "file_path string, header_line string")
+            job(spark, csv_files.read_export_files(spark, files, relative_to=relative_to))
 
     return handle
 
@@ -124,13 +136,14 @@ def start_file_stream(
     job: FileJob,
     available_now: bool = True,
     required: list[str] = REQUIRED_COLUMNS,
+    max_files_per_trigger: int = 64,
 ) -> StreamingQuery:
     """Start the landing stream with ``job`` run once per landed file.
 
     Files whose header lacks a ``required`` column are skipped and reported.
     """
     handler = per_file_batches(spark, relative_to, skipped_dir, job, required=required)
-    writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(handler).option(
+    writer = landing_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(handler).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -139,12 +152,16 @@ def start_file_stream(
 
 # --- the per-file jobs ---------------------------------------------------------
 
+def _labelled(rows: DataFrame) -> DataFrame:
+    cleaned = pipelines.clean_full_per_file(rows, ["export_file", "file_modified"], broadcast_groups=True)
+    return pipelines.label_full(cleaned)
+
+
 def labelling_job(output_dir: str) -> FileJob:
-    """Full clean and label of one file, replacing that file's output folder (CSV)."""
+    """Full clean and label of each file alone; each file's CSV folder is replaced."""
 
-    def run(spark: SparkSession, rows: DataFrame, export_file: str, modified: object) -> None:
-        labelled = pipelines.label_full(pipelines.clean_full(rows.select(*PAYLOAD_COLUMNS)))
-        csv_files.write_csv_dataset(labelled.select(*pipelines.LABELLED_COLUMNS), partition_folder(output_dir, "export_file", export_file))
+    def run(spark: SparkSession, rows: DataFrame) -> None:
+        _write_per_file(_labelled(rows).select("export_file", *pipelines.LABELLED_COLUMNS), output_dir, "csv")
 
     return run
 
@@ -159,14 +176,10 @@ def read_labelled_output(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def curated_versions_job(versions_dir: str) -> FileJob:
-    """Label one file and store its best version of each review (replacing that file's versions)."""
+    """Label each file and store its best version of each review, replacing that file's versions."""
 
-    def run(spark: SparkSession, rows: DataFrame, export_file: str, modified: object) -> None:
-        labelled = pipelines.label_full(pipelines.clean_full(rows.select(*PAYLOAD_COLUMNS))).withColumns(
-            {"export_file": F.lit(export_file), "file_modified": F.lit(modified).cast("timestamp")}
-        )
-        versions = file_versions(labelled).drop("export_file")
-        versions.write.mode("overwrite").parquet(partition_folder(versions_dir, "export_file", export_file))
+    def run(spark: SparkSession, rows: DataFrame) -> None:
+        _write_per_file(file_versions(_labelled(rows)), versions_dir)
 
     return run
 
@@ -183,11 +196,10 @@ def read_curated_table(spark: SparkSession, versions_dir: str) -> DataFrame:
 
 
 def quality_job(reports_dir: str) -> FileJob:
-    """Quality counts of one file, replacing that file's report row."""
+    """Quality counts of each file, replacing that file's report row."""
 
-    def run(spark: SparkSession, rows: DataFrame, export_file: str, modified: object) -> None:
-        report = quality_counts(rows.select("export_file", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
-        report.drop("export_file").write.mode("overwrite").parquet(partition_folder(reports_dir, "export_file", export_file))
+    def run(spark: SparkSession, rows: DataFrame) -> None:
+        _write_per_file(quality_counts(rows.select("export_file", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS), reports_dir)
 
     return run
 

@@ -46,9 +46,13 @@ def clean_basic(df: DataFrame, column: str = "review_content", min_words: int =
     return filters.drop_null_text(df, column).withColumn("suspicious_review", suspicious_space(column, min_words))
 
 
-def _format_and_clean(df: DataFrame, payload: list[str]) -> DataFrame:
-    """Steps 1-3 of the full stage: strip non-ASCII, format rules, HTML and name cleaning."""
-    kept = filters.apply_format_rules(df, payload)
+def _clean_columns(kept: DataFrame) -> DataFrame:
+    """Step 3 of the full stage: HTML cleaning of texts and titles, name normalising.
+
+    These steps neither create nor remove NULLs, so the NULL counts that
+    decide column dropping can be taken before them, and the costly text
+    cleaning runs once.
+    """
     return kept.withColumns(
         {
             "review_content": T.clean_text_if_html("review_content"),
@@ -85,8 +89,8 @@ def clean_full(df: DataFrame) -> DataFrame:
     """
     payload = [c for c in PAYLOAD_COLUMNS if c in df.columns]
     check_required_columns(payload)
-    cleaned = _format_and_clean(df.select(*payload), payload)
-    survivors = filters.drop_columns_with_nulls(cleaned, protect=PROTECTED_COLUMNS)
+    kept = filters.apply_format_rules(df.select(*payload), payload)
+    survivors = _clean_columns(filters.drop_columns_with_nulls(kept, protect=PROTECTED_COLUMNS))
     non_packed = [c for c in survivors.columns if c not in PACKED_COLUMNS]
     out = _flag_unpack_dedup(survivors, extra=[])
     return out.select(*non_packed, "suspicious_review", *PACKED_COLUMNS)
@@ -108,19 +112,19 @@ def clean_full_per_file(df: DataFrame, group: list[str] | None = None, broadcast
     group = group or ["export_file"]
     payload = [c for c in PAYLOAD_COLUMNS if c in df.columns]
     check_required_columns(payload)
-    cleaned = _format_and_clean(df.select(*group, *payload), payload)
+    kept = filters.apply_format_rules(df.select(*group, *payload), payload)
     droppable = [c for c in payload if c not in PROTECTED_COLUMNS]
-    keep = cleaned.groupBy(group[0]).agg(
+    keep = kept.groupBy(group[0]).agg(
         *[(F.count_if(F.col(c).isNull()) == 0).alias(f"__keep_{c}") for c in droppable]
     )
-    masked = cleaned.join(F.broadcast(keep) if broadcast_groups else keep, group[0]).select(
+    masked = kept.join(F.broadcast(keep) if broadcast_groups else keep, group[0]).select(
         *group,
         *[
             F.when(F.col(f"__keep_{c}"), F.col(c)).alias(c) if c in droppable else F.col(c)
             for c in payload
         ],
     )
-    return _flag_unpack_dedup(masked, extra=[])
+    return _flag_unpack_dedup(_clean_columns(masked), extra=[])
 
 
 def label_full(cleaned: DataFrame) -> DataFrame:

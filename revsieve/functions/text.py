@@ -80,11 +80,15 @@ def has_markup(c: Column | str) -> Column:
     return _col(c).rlike(MARKUP_HINT_PATTERN)
 
 
-@F.pandas_udf(StringType())
-def _unescape(values: pd.Series) -> pd.Series:
+def _unescape_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 
 
+# Marked non-deterministic only so the optimizer does not copy it into a
+# filter pushed below the projection, which would run the Python step twice.
+_unescape = F.pandas_udf(_unescape_batch, StringType()).asNondeterministic()
+
+
 def decode_entities(c: Column | str) -> Column:
     """Decode character references (named and numeric) as a browser would.
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference statements."""
+"""Shared pieces of the DuckDB statements that state job results."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ import re
 
 import pandas as pd
 
-from tests import reference_text as ref
+from tests import brute_text as ref
 
 PAYLOAD = [
     "product_id", "product_name", "category", "discounted_price", "actual_price", "discount_percentage",

@@ -8,8 +8,8 @@ from revsieve.plans import pipeline_queries as PQ
 from revsieve.plans import pipelines
 from revsieve.sources import landing
 from revsieve.sources.tables import landing_files, review_exports
-from tests import reference_pipeline as refp
-from tests import reference_text as ref
+from tests import brute_pipeline as refp
+from tests import brute_text as ref
 
 LISTED = ["rating", "suspicious_review", *refp.PACKED]
 
@@ -19,7 +19,7 @@ def _exports_pdf(spark, path):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_full_clean_matches_reference(spark, data_root, scale):
+def test_full_clean_matches_brute_force(spark, data_root, scale):
     path = f"{data_root}/{scale}"
     latest = landing.latest_export_file(landing_files(spark, path)).first()["file_path"]
     pdf = _exports_pdf(spark, path)
@@ -43,7 +43,7 @@ def test_backfill_equals_each_file_alone(spark, data_root, scale):
     assert got == expected
 
 
-def test_curated_upsert_matches_reference(spark, sf001):
+def test_curated_upsert_matches_brute_force(spark, sf001):
     labelled = PQ.labelled_by_file(spark, sf001).toPandas()
     best = {}
     for r in labelled.to_dict("records"):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revsieve.functions import text as T
-from tests import reference_text as ref
+from tests import brute_text as ref
 
 
 def _apply(spark, values, fn):
@@ -43,7 +43,7 @@ def test_clean_text_if_html_table(spark):
 
 
 @pytest.mark.parametrize(
-    "fn,reference",
+    "fn,brute",
     [
         (T.html_to_text, ref.html_to_text),
         (T.clean_text, ref.clean_text),
@@ -51,12 +51,12 @@ def test_clean_text_if_html_table(spark):
         (T.clean_text_if_html, ref.clean_text_if_html),
     ],
 )
-def test_matches_python_reference_on_edge_cases(spark, fn, reference):
-    assert _apply(spark, CASES, fn) == [reference(v) for v in CASES]
+def test_matches_python_statement_on_edge_cases(spark, fn, brute):
+    assert _apply(spark, CASES, fn) == [brute(v) for v in CASES]
 
 
 @pytest.mark.parametrize(
-    "fn,reference",
+    "fn,brute",
     [
         (T.html_to_text, ref.html_to_text),
         (T.clean_text, ref.clean_text),
@@ -64,12 +64,12 @@ def test_matches_python_reference_on_edge_cases(spark, fn, reference):
         (T.clean_text_if_html, ref.clean_text_if_html),
     ],
 )
-def test_matches_python_reference_on_table(spark, sf001, fn, reference):
+def test_matches_python_statement_on_table(spark, sf001, fn, brute):
     df = spark.read.parquet(f"{sf001}/review_exports.parquet").select("review_content", "review_title")
     rows = df.select("review_content", fn("review_content").alias("a"), "review_title", fn("review_title").alias("b")).collect()
     for r in rows:
-        assert r.a == reference(r.review_content)
-        assert r.b == reference(r.review_title)
+        assert r.a == brute(r.review_content)
+        assert r.b == brute(r.review_title)
 
 
 def test_strip_non_ascii(spark):

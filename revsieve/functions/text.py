@@ -8,8 +8,6 @@ only receives the cells that contain ``&``.
 
 from __future__ import annotations
 
-import html
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,13 +78,20 @@ def has_markup(c: Column | str) -> Column:
     return _col(c).rlike(MARKUP_HINT_PATTERN)
 
 
-def _unescape_batch(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
+def _make_unescape():
+    # Defined in a closure so the function ships to Python workers by value:
+    # executors need not have this package installed.
+    def unescape_batch(values: pd.Series) -> pd.Series:
+        import html as html_lib
+
+        return values.map(lambda v: html_lib.unescape(v) if isinstance(v, str) else v)
+
+    # Marked non-deterministic only so the optimizer does not copy it into a
+    # filter pushed below the projection, which would run the Python step twice.
+    return F.pandas_udf(unescape_batch, StringType()).asNondeterministic()
 
 
-# Marked non-deterministic only so the optimizer does not copy it into a
-# filter pushed below the projection, which would run the Python step twice.
-_unescape = F.pandas_udf(_unescape_batch, StringType()).asNondeterministic()
+_unescape = _make_unescape()
 
 
 def decode_entities(c: Column | str) -> Column:

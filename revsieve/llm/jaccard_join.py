@@ -31,6 +31,8 @@ from revsieve.llm.words import Block, map_texts, mix
 #: At most so many of the most common shingles are put last in the order of rarity; the rest keep the order of their hashes.
 MAX_COMMON = 100_000
 COMMON_IN_BLOCK = 3
+#: One shingle in so many is indexed beyond the least number; linked sets then share as many more.
+SPARE = 20
 COUNTING_BLOCK_BYTES = 4 << 20
 #: Families of more classes are compared block by block, each pair of blocks in a group of its own.
 BLOCK_CLASSES = 4_000
@@ -58,7 +60,7 @@ def _rarest(sets: list[np.ndarray], common: np.ndarray, rank: np.ndarray, percen
     """For each set the shingles under which it is indexed, rarest first."""
     out = []
     for s in sets:
-        wanted = len(s) - _needed(percent, len(s)) + 1 if len(s) else 0
+        wanted = len(s) - _needed(percent, len(s)) + 1 + len(s) // SPARE if len(s) else 0
         if len(common) and wanted:
             place = np.minimum(np.searchsorted(common, s), len(common) - 1)
             is_common = common[place] == s
@@ -204,10 +206,18 @@ def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key:
     )
     entries = entries.join(heads, "doc").select("doc", "n", F.explode("shingles").alias("shingle"))
     by_size = Window.partitionBy("shingle").orderBy("n", "doc")
+    near = lambda smaller, larger: F.coalesce(smaller * 100 >= larger * percent, F.lit(False))
+    shared = entries.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
+    shared = stored(
+        shared.filter(near(F.col("before"), F.col("n")) | near(F.col("n"), F.col("after"))).select("doc", "n", "shingle"),
+        "shared-shingles",
+    )
+    least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / SPARE)
+    possible = shared.groupBy("doc", "n").count().filter(F.col("count") >= least).select("doc")
     neighbours = (
-        entries.withColumn("a", F.lag("doc").over(by_size)).withColumn("before", F.lag("n").over(by_size))
-        .filter(F.col("before") * 100 >= F.col("n") * percent)
-        .select("a", F.col("doc").alias("b"))
+        shared.join(possible, "doc")
+        .withColumns({"a": F.lag("doc").over(by_size), "before": F.lag("n").over(by_size)})
+        .filter(near(F.col("before"), F.col("n"))).select("a", F.col("doc").alias("b"))
     )
     families = stored(connected_components(neighbours), "set-families")
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
@@ -220,12 +230,9 @@ def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key:
             F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         )
     )
-    texts = docs.join(families.select(F.col("node").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
-    contents = map_texts(texts, "text", ["doc"], "content binary", _set_bytes)
-    grouped = (
-        members.join(contents, "doc").select("component", "low", "high", "doc", "content")
-        .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-    )
+    contents = map_texts(docs.join(members, "doc"), "text", ["component", "low", "high", "doc"], "content binary", _set_bytes)
+    keys = ["component", "low", "high"]
+    grouped = contents.repartition(*keys).sortWithinPartitions(*keys)
     links = grouped.mapInArrow(partial(_link_groups, percent=percent), "a long, b long")
     components = connected_components(links).withColumnRenamed("node", "head")
     result = classes.select("fa", "fb", "head").join(components, "head", "left").select(

@@ -34,6 +34,8 @@ COMMON_IN_BLOCK = 3
 #: One shingle in so many is indexed beyond the least number; linked sets then share as many more.
 SPARE = 20
 COUNTING_BLOCK_BYTES = 4 << 20
+#: Bits of the table that marks documents whose texts are compared (8 MB).
+MEMBER_BITS = 1 << 26
 #: Families of more classes are compared block by block, each pair of blocks in a group of its own.
 BLOCK_CLASSES = 4_000
 
@@ -173,6 +175,28 @@ def _link_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     yield from finish()
 
 
+def _only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that may be members, by a bit table of fixed size, so that few other texts are shuffled.
+
+    Members always pass. The more of them there are, the more other documents pass too.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(MEMBER_BITS))
+    words = members.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")
+    ).toArrow()
+    table = np.zeros(MEMBER_BITS // 64, np.int64)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    table = table.view(np.uint64)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            hit = (table[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1)
+            yield batch.select([0, 1]).filter(pa.array(hit == 1))
+
+    return docs.filter("doc is not null").withColumn("slot", slot).mapInArrow(choose, docs.schema)
+
+
 def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, n_shingles, component_id) for every row.
 
@@ -230,7 +254,7 @@ def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key:
             F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         )
     )
-    contents = map_texts(docs.join(members, "doc"), "text", ["component", "low", "high", "doc"], "content binary", _set_bytes)
+    contents = map_texts(_only_members(docs, members).join(members, "doc"), "text", ["component", "low", "high", "doc"], "content binary", _set_bytes)
     keys = ["component", "low", "high"]
     grouped = contents.repartition(*keys).sortWithinPartitions(*keys)
     links = grouped.mapInArrow(partial(_link_groups, percent=percent), "a long, b long")

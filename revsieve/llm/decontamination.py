@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from revsieve.llm.words import Block, map_texts, text_blocks
 
@@ -62,16 +63,19 @@ class ItemIndex:
         sizes = np.diff(first)
         pairs = [np.empty((0, 2), np.int64)]
         layout = []
-        for level in range(max(self.levels, default=-1) + 1):
+        lowest = self.levels[0] if self.levels else 0
+        for level in range(lowest, max(self.levels, default=-1) + 1):
             chunks = -(-sizes >> level)
             text = np.repeat(np.arange(len(sizes)), chunks)
             nth = np.arange(len(text)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
             layout.append((text, nth))
+        starts = first[layout[0][0]] + (layout[0][1] << lowest) if layout else None
+        halves = [np.flatnonzero(nth % 2 == 0) for _, nth in layout]
         for h, factor in enumerate(_FACTORS if len(flat) else ()):
-            least = flat * factor
-            for level, (text, nth) in enumerate(layout):
-                if level:
-                    least = np.minimum.reduceat(least, np.flatnonzero(layout[level - 1][1] % 2 == 0))
+            least = np.minimum.reduceat(flat * factor, starts) if layout else flat
+            for level, (text, nth) in enumerate(layout, lowest):
+                if level > lowest:
+                    least = np.minimum.reduceat(least, halves[level - lowest - 1])
                 if level in self.levels:
                     windows = least.copy()
                     same = text[1:] == text[:-1]
@@ -114,23 +118,19 @@ def contained_items(
     texts hold nothing and are found nowhere. Repeated documents give repeated
     rows, repeated items do not.
     """
-    item_type = items.schema[item_key].dataType.simpleString()
+    item_kind = items.schema[item_key].dataType
     result = None
     for ids, index in _item_blocks(items, item_text, item_key):
 
         def find(block: Block, ids: list = ids, index: ItemIndex = index) -> tuple[np.ndarray, list]:
             found = index.contained(block, percent)
-            return found[:, 0], [pa.array([ids[i] for i in found[:, 1].tolist()], _arrow_id(ids)), found[:, 2], found[:, 3]]
+            return found[:, 0], [pa.array([ids[i] for i in found[:, 1].tolist()], to_arrow_type(item_kind)), found[:, 2], found[:, 3]]
 
-        rows = map_texts(df, text, [key], f"{item_key} {item_type}, item_shingles long, found_shingles long", find)
+        rows = map_texts(df, text, [key], f"{item_key} {item_kind.simpleString()}, item_shingles long, found_shingles long", find)
         result = rows if result is None else result.union(rows)
     return result
 
 
-def _arrow_id(ids: list) -> pa.DataType:
-    return pa.string() if any(isinstance(i, str) for i in ids) else pa.int64()
-
-
 def without_leaks(
     df: DataFrame, items: DataFrame, percent: int = 80, text: str = "text", item_text: str = "text", item_key: str = "item_id"
 ) -> DataFrame:

@@ -33,7 +33,7 @@ MAX_COMMON = 100_000
 COMMON_IN_BLOCK = 3
 #: One shingle in so many is indexed beyond the least number; linked sets then share as many more.
 SPARE = 20
-COUNTING_BLOCK_BYTES = 4 << 20
+COUNTING_BLOCK_BYTES = 2 << 20
 #: Bits of the table that marks documents whose texts are compared (8 MB).
 MEMBER_BITS = 1 << 26
 #: Families of more classes are compared block by block, each pair of blocks in a group of its own.

@@ -1,9 +1,9 @@
 """Text cleaning expressions for review cells.
 
-Everything here is a native Spark expression, so it stays inside whole-stage
-code generation.  The one exception is character-reference decoding, which
-needs the HTML5 named-reference table; it is an Arrow-batched pandas UDF that
-only receives the cells that contain ``&``.
+Everything here is a native Spark expression but for reading HTML: elements have
+to be matched with their ends in one pass, and the named references need their
+table. That is an Arrow-batched pandas UDF which only receives the cells that
+contain ``<`` or ``&``.
 """
 
 from __future__ import annotations
@@ -33,17 +33,8 @@ WHITESPACE_CLASS = (
 # A word: a maximal run of non-whitespace characters.
 WORD_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
 
-# Markup patterns (case-insensitive, dot matches newline).
-HIDDEN_PATTERN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
-LINK_PATTERN = r"(?is)<a(?:\s[^>]*)?>.*?</a\s*>"
-TAG_PATTERN = r"<[a-zA-Z/!][^>]*>"
-# Everything that separates text pieces when links are dropped with their text.
-SPLIT_NO_LINKS_PATTERN = (
-    r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
-    r"|<a(?:\s[^>]*)?>.*?</a\s*>|<[a-zA-Z/!][^>]*>"
-)
 # "Looks like HTML": a '<' followed on the same line by a later '>'.
-MARKUP_HINT_PATTERN = r"<[^>\n]*>"
+MARKUP_HINT_PATTERN = r"<[^<>\n]*>"
 NON_ASCII_PATTERN = r"[^\x00-\x7F]"
 
 
@@ -78,56 +69,92 @@ def has_markup(c: Column | str) -> Column:
     return _col(c).rlike(MARKUP_HINT_PATTERN)
 
 
-def _make_unescape():
-    # Defined in a closure so the function ships to Python workers by value:
+def _text_readers():
+    # Defined in a closure so the functions ship to Python workers by value:
     # executors need not have this package installed.
-    def unescape_batch(values: pd.Series) -> pd.Series:
-        import html as html_lib
-
-        return values.map(lambda v: html_lib.unescape(v) if isinstance(v, str) else v)
-
-    # Marked non-deterministic only so the optimizer does not copy it into a
-    # filter pushed below the projection, which would run the Python step twice.
-    return F.pandas_udf(unescape_batch, StringType()).asNondeterministic()
+    import html
+    import re
+
+    opening = re.compile(r"<(?:(!--)|(script|style)\b|(a)(?:\s[^>]*)?>|[a-z/!])", re.ASCII | re.IGNORECASE)
+    closing = {
+        "!--": re.compile("-->"),
+        "script": re.compile(r"</script\s*>", re.ASCII | re.IGNORECASE),
+        "style": re.compile(r"</style\s*>", re.ASCII | re.IGNORECASE),
+        "a": re.compile(r"</a\s*>", re.ASCII | re.IGNORECASE),
+    }
+
+    def pieces(text: str, elements: tuple[str, ...], tags: bool) -> list[str]:
+        """Text between the named elements, and between single tags if asked for.
+
+        Every kind of end is searched for once beyond its last place, and nothing
+        behind the last ``>`` can be markup, so the time grows with the length.
+        """
+        found, at, last, ends = [], 0, text.rfind(">") + 1, {}
+        start = opening.search(text, 0, last)
+        while start:
+            kind = (start[1] or start[2] or start[3] or "").lower()
+            stop = -1
+            if kind in elements:
+                if ends.get(kind, (0, 0))[0] < start.end() and ends.get(kind) != (last, -1):
+                    end = closing[kind].search(text, start.end(), last)
+                    ends[kind] = (end.start(), end.end()) if end else (last, -1)
+                stop = ends[kind][1]
+            if stop < 0 and tags:
+                stop = text.index(">", start.start() + 2) + 1 if ">" != text[start.end() - 1] else start.end()
+            if stop < 0:
+                start = opening.search(text, start.start() + 1, last)
+                continue
+            found.append(text[at : start.start()])
+            at = stop
+            start = opening.search(text, at, last)
+        return [*found, text[at:]]
+
+    def keep_links(cell: str) -> str:
+        shown = "".join(pieces(cell, ("!--", "script", "style"), tags=False))
+        return html.unescape("".join(pieces(shown, (), tags=True)))
+
+    def drop_links(cell: str) -> str:
+        parts = map(str.strip, pieces(cell, ("!--", "script", "style", "a"), tags=True))
+        return html.unescape(" ".join(filter(None, parts)))
+
+    def on_batches(read):
+        def read_batch(values: pd.Series) -> pd.Series:
+            return values.map(lambda v: read(v) if isinstance(v, str) else v)
+
+        # Marked non-deterministic only so the optimizer does not copy it into a
+        # filter pushed below the projection, which would run the Python step twice.
+        return F.pandas_udf(read_batch, StringType()).asNondeterministic()
+
+    return on_batches(keep_links), on_batches(drop_links)
+
+
+_read_with_links, _read_without_links = _text_readers()
+
+
+def _read(c: Column, reader, otherwise: Column) -> Column:
+    """Only cells with a tag or a character reference cross into Python."""
+    needs = c.contains("<") | c.contains("&")
+    return F.when(needs, reader(F.when(needs, c))).otherwise(otherwise)
 
 
-_unescape = _make_unescape()
-
-
-def decode_entities(c: Column | str) -> Column:
-    """Decode character references (named and numeric) as a browser would.
+def html_to_text(c: Column | str) -> Column:
+    """Remove markup and keep all text, links included, joined with no separator.
 
-    Only cells containing ``&`` cross into Python; the rest are passed to the
-    UDF as NULL and keep their value.
+    Comments, scripts and styles go with their content. Character references are decoded.
     """
     c = _col(c)
-    needs = c.contains("&")
-    return F.when(needs, _unescape(F.when(needs, c))).otherwise(c)
-
-
-def remove_hidden_markup(c: Column | str) -> Column:
-    """Drop comments and script/style elements together with their content."""
-    return F.regexp_replace(_col(c), HIDDEN_PATTERN, "")
-
-
-def html_to_text(c: Column | str) -> Column:
-    """Remove markup and keep all text, links included, joined with no separator."""
-    no_tags = F.regexp_replace(remove_hidden_markup(c), TAG_PATTERN, "")
-    return decode_entities(no_tags)
+    return _read(c, _read_with_links, c)
 
 
 def html_to_text_no_links(c: Column | str) -> Column:
     """Remove markup and link elements with their text; join text pieces with a space.
 
     Removed elements (comments, scripts, styles, links) and tags all separate
-    text pieces.  Each piece is stripped of whitespace, empty pieces are
-    dropped, the rest joined with one space, references decoded and the result
-    lower-cased.  Splitting (rather than a repeated-group regex) keeps the
-    regex engine's stack flat on inputs with thousands of adjacent tags.
+    text pieces. Each piece is stripped of whitespace, empty pieces are dropped,
+    the rest joined with one space, references decoded and the result lower-cased.
     """
-    pieces = F.split(_col(c), SPLIT_NO_LINKS_PATTERN)
-    pieces = F.array_remove(F.transform(pieces, strip_whitespace), "")
-    return F.lower(decode_entities(F.array_join(pieces, " ")))
+    c = _col(c)
+    return F.lower(_read(c, _read_without_links, strip_whitespace(c)))
 
 
 def clean_text(c: Column | str) -> Column:

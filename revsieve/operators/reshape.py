@@ -1,9 +1,7 @@
-"""Lock-step unpacking of parallel packed lists."""
+"""Unpacking of cells that hold parallel lists."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,52 +13,30 @@ MODES = ("longest", "shortest", "strict")
 def zip_explode(
     df: DataFrame,
     columns: list[str],
-    sep: str | dict[str, str] = ",",
-    literal: bool | dict[str, bool] = False,
+    mode: str = "longest",
+    sep: dict[str, str] | None = None,
+    literal: dict[str, bool] | None = None,
     keep_other_cols: bool = True,
-    trim_tokens: bool = True,
-    drop_empty_tokens: bool = True,
-    mode: str = "shortest",
     position_col: str | None = None,
 ) -> DataFrame:
-    """Split several packed columns and explode them in lock step.
-
-    The i-th item of every list lands on the same output row.
+    """One row per position of the lists packed in ``columns``, in place of the packed cells.
 
-    * ``longest``: one row per position up to the longest list, NULL-padded.
-    * ``shortest``: one row per position every list has.
-    * ``strict``: input rows whose lists differ in length are dropped.
-
-    ``sep`` is one separator or a per-column mapping (missing columns use
-    ``,``); separators are regular expressions unless ``literal``.  With
-    ``position_col`` a 1-based position column is added.  The work is a
-    per-row generator, so it needs no shuffle.
+    The number of positions is the length of the longest list (shorter ones give
+    NULL), of the shortest, or for ``strict`` the length that all lists share and
+    0 where they differ. ``position_col`` adds the position, from 1.
     """
     if mode not in MODES:
-        raise ValueError(f"unknown zip mode {mode!r}; expected one of {MODES}")
-    if not columns:
-        raise ValueError("zip_explode needs at least one column")
-    seps = {c: (sep.get(c, ",") if isinstance(sep, dict) else sep) for c in columns}
-    lits = {c: (literal.get(c, False) if isinstance(literal, dict) else literal) for c in columns}
-    tmp = {c: f"__tokens_{i}" for i, c in enumerate(columns)}
+        raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
+    patterns, plain = sep or {}, literal or {}
     others = [c for c in df.columns if c not in columns] if keep_other_cols else []
-
-    t = df.select(
-        *others,
-        *[
-            split_tokens(c, seps[c], lits[c], trim_tokens, drop_empty_tokens).alias(tmp[c])
-            for c in columns
-        ],
-    )
-    sizes = [F.size(tmp[c]) for c in columns]
-    if mode == "strict":
-        t = t.where(reduce(lambda a, b: a & b, [s == sizes[0] for s in sizes[1:]], F.lit(True)))
-    zipped = F.arrays_zip(*[F.col(tmp[c]) for c in columns])
-    if mode == "shortest":
-        shortest = sizes[0] if len(sizes) == 1 else F.least(*sizes)
-        zipped = F.slice(zipped, 1, shortest)
-    exploded = t.select(*others, F.posexplode(zipped).alias("__pos", "__item"))
-    pos = [(F.col("__pos") + 1).alias(position_col)] if position_col else []
-    return exploded.select(
-        *others, *pos, *[F.col("__item").getField(tmp[c]).alias(c) for c in columns]
-    )
+    lists = [split_tokens(c, patterns.get(c, ","), literal=plain.get(c, False)).alias(c) for c in columns]
+    packed = df.select(*others, F.struct(*lists).alias("__lists"))
+
+    each = [F.col("__lists")[c] for c in columns]
+    sizes = F.array(*map(F.size, each))
+    most, least = F.array_max(sizes), F.array_min(sizes)
+    positions = {"longest": most, "shortest": least, "strict": F.when(most == least, most).otherwise(0)}[mode]
+    rows = F.slice(F.arrays_zip(*[e.alias(c) for e, c in zip(each, columns)]), F.lit(1), positions)
+    opened = packed.select(*others, F.posexplode(rows).alias("__at", "__row"))
+    place = [(F.col("__at") + 1).alias(position_col)] if position_col else []
+    return opened.select(*others, *place, *[F.col("__row")[c].alias(c) for c in columns])

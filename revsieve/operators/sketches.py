@@ -11,7 +11,7 @@ from revsieve.functions.tokens import split_tokens, top_category
 
 def approx_distinct_reviewers(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reviewer ids per top-level category (HyperLogLog++)."""
-    ids = df.select(top_category("category").alias("top_category"), F.explode(split_tokens("user_id")).alias("uid"))
+    ids = df.select(top_category("category").alias("top_category"), F.explode_outer(split_tokens("user_id")).alias("uid"))
     return ids.groupBy("top_category").agg(F.approx_count_distinct("uid", rsd).alias("reviewers"))
 
 

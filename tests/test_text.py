@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +98,13 @@ def test_is_blank_uses_python_whitespace(spark):
     values = [None, "", " ", " 　", ",,", "x"]
     assert _apply(spark, values, T.is_blank) == [True, True, True, True, False, False]
     assert set(T.WHITESPACE_CHARS) == set(ref.WS)
+
+
+@pytest.mark.parametrize("unclosed", ["<a>x", "<!--x", "<a ", "<script>", "<a>x</a", "<"])
+def test_time_grows_with_length_only(spark, unclosed):
+    cell = unclosed * (100_000 // len(unclosed))
+    df = spark.createDataFrame([(cell,), (cell + ">",)], "t string")
+    df.select(T.clean_text("t")).limit(0).collect()
+    began = time.monotonic()
+    df.select(T.clean_text_if_html("t"), T.clean_text("t")).collect()
+    assert time.monotonic() - began < 8

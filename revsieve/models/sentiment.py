@@ -27,8 +27,11 @@ def held_out(review_id: Column | str = "review_id") -> Column:
     return c.rlike("[" + HELD_OUT_DIGITS + "]$")
 
 
-def sentiment_pipeline(num_features: int = 1 << 15, reg: float = 0.02, model: str = "bayes") -> Pipeline:
-    """``bayes`` (multinomial naive Bayes, one aggregation pass) or ``logistic``."""
+def sentiment_pipeline(num_features: int = 1 << 15, reg: float = 0.02, model: str = "bayes", min_doc_freq: int = 0) -> Pipeline:
+    """``bayes`` (multinomial naive Bayes, one aggregation pass) or ``logistic``.
+
+    Terms in fewer than ``min_doc_freq`` reviews are ignored; by default none are.
+    """
     if model == "bayes":
         head = NaiveBayes(modelType="multinomial", smoothing=1.0)
     elif model == "logistic":
@@ -43,7 +46,7 @@ def sentiment_pipeline(num_features: int = 1 << 15, reg: float = 0.02, model: st
             HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features),
             HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=num_features),
             _Concat(),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
             head,
         ]
     )

@@ -7,7 +7,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -18,9 +18,10 @@ from revsieve.plans import report_queries as RQ
 from revsieve.plans import row_queries as Q
 from revsieve.plans.landing_queries import validate_landing_files as _validated
 from revsieve.schema import PAYLOAD_COLUMNS
-from revsieve.sources import csv_files, ingest
+from revsieve.sources import csv_files, ingest, landing
 from revsieve.sources.tables import ingest_log, landing_files, review_exports
 from revsieve.sources.workspace import new_run_folder
+from revsieve.streaming.file_arrival import merge_curated, read_curated_table
 
 
 class Zones:
@@ -102,8 +103,11 @@ def training_pairs_job(spark: SparkSession, tables_dir: str, single_file: bool =
     rows = ingest.ingest_latest_export(
         spark, landing_files(spark, tables_dir), review_exports(spark, tables_dir), z.log, z.raw
     )
+    return _write_pairs(spark, rows, f"{z.output}/training_dataset.csv", single_file)
+
+
+def _write_pairs(spark: SparkSession, rows: DataFrame, path: str, single_file: bool) -> DataFrame:
     pairs = label_sentiment_script(pipelines.clean_basic(rows)).select("review_content", "sentiment")
-    path = f"{z.output}/training_dataset.csv"
     csv_files.write_csv_dataset(pairs, path, single_file=single_file)
     return csv_files.read_csv_dataset(spark, path, TRAINING_PAIR_SCHEMA)
 
@@ -114,30 +118,77 @@ def _labelled_schema(columns: list[str]) -> StructType:
     )
 
 
-def labelled_reviews_job(
-    spark: SparkSession, tables_dir: str, single_file: bool = False, all_columns: bool = False
-) -> DataFrame:
+def _check_header(file: Row) -> None:
+    """Fail with the names of the required columns that a file's header lacks."""
+    pipelines.check_required_columns(csv_files.parse_header(file["header_line"] or ""))
+
+
+def _write_labelled(spark: SparkSession, rows: DataFrame, path: str, single_file: bool) -> DataFrame:
+    """Clean and label export rows, replace the dataset at ``path`` and read it back."""
+    labelled = pipelines.label_full(pipelines.clean_full(rows.select(*PAYLOAD_COLUMNS)))
+    csv_files.write_csv_dataset(labelled, path, single_file=single_file)
+    return csv_files.read_csv_dataset(spark, path, _labelled_schema(labelled.columns))
+
+
+def labelled_reviews_job(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
     """Flagship: ingest the newest export, full clean, label, overwrite the training dataset folder.
 
-    The ingested file's header is checked for the required columns before
-    cleaning; a missing column is an error naming it, and nothing is written.
-    The stored dataset holds every surviving column; the rows returned carry
-    the always-present columns unless ``all_columns``.
+    The chosen file's header is checked first, also when the file has no rows; a
+    missing column is an error naming it, and nothing is written or logged. The
+    rows returned are the stored ones, with every column that survived cleaning.
     """
     z = _zones(spark, tables_dir, "labelled-reviews")
-    listing = landing_files(spark, tables_dir)
-    rows = ingest.ingest_latest_export(spark, listing, review_exports(spark, tables_dir), z.log, z.raw)
-    path = rows.select("export_file").first()
-    if path is not None:
-        header = listing.where(F.col("file_path") == path[0]).select("header_line").first()
-        if header is not None:
-            names = csv_files.parse_header(header[0] or "")
-            pipelines.check_required_columns(names)
-    labelled = pipelines.label_full(pipelines.clean_full(rows.select(*PAYLOAD_COLUMNS)))
-    out = f"{z.output}/training_dataset"
-    csv_files.write_csv_dataset(labelled, out, single_file=single_file)
-    back = csv_files.read_csv_dataset(spark, out, _labelled_schema(labelled.columns))
-    return back if all_columns else back.select(*pipelines.LABELLED_COLUMNS)
+    rows = ingest.ingest_latest_export(
+        spark, landing_files(spark, tables_dir), review_exports(spark, tables_dir), z.log, z.raw, check=_check_header
+    )
+    return _write_labelled(spark, rows, f"{z.output}/training_dataset", single_file)
+
+
+def _ingest_folder(spark: SparkSession, landing_dir: str, raw_dir: str, log_dir: str, check: bool) -> DataFrame:
+    """Promote the newest file of a landing folder that no earlier run took."""
+    ingest.init_ingest_log(spark, log_dir)
+    taken = ingest.read_ingest_log(spark, log_dir).select("file_name", "modified_at")
+    listing = landing.list_landing_folder(spark, landing_dir).join(taken, ["file_name", "modified_at"], "left_anti")
+    newest = landing.eligible_files(listing).orderBy(*landing.newest_first()).head()
+    if newest is None:
+        raise FileNotFoundError(f"no export file left to ingest in {landing_dir}")
+    first_line = spark.read.text(newest["file_path"]).head()
+    file = Row(**newest.asDict(), header_line=first_line and first_line[0])
+    if check:
+        try:
+            _check_header(file)
+        except ValueError:
+            ingest.log_failed_run(spark, log_dir, file)
+            raise
+    exports = csv_files.read_export_files(spark, spark.createDataFrame(
+        [(file["file_path"], file["header_line"] or "")], "file_path string, header_line string"
+    ))
+    exports = exports.withColumn("export_file", F.lit(file["file_path"]))
+    return ingest.ingest_latest_export(spark, listing, exports, log_dir, raw_dir)
+
+
+def label_landing_folder(
+    spark: SparkSession, landing_dir: str, raw_dir: str, log_dir: str, output_dir: str, single_file: bool = False
+) -> DataFrame:
+    """The flagship on a folder of CSV files.
+
+    Takes the newest file that no earlier run took and replaces
+    ``<output_dir>/training_dataset``. The log is kept between runs, so calling it
+    again goes on with the next file; the landing folder is only read. Raises
+    ``FileNotFoundError`` when no file is left, and an error naming the columns
+    when the file's header lacks required ones: that run is logged as failed, the
+    file isn't taken again and the earlier output stays.
+    """
+    rows = _ingest_folder(spark, landing_dir, raw_dir, log_dir, check=True)
+    return _write_labelled(spark, rows, f"{output_dir}/training_dataset", single_file)
+
+
+def training_pairs_from_folder(
+    spark: SparkSession, landing_dir: str, raw_dir: str, log_dir: str, output_dir: str, single_file: bool = True
+) -> DataFrame:
+    """Text-and-label pairs of the newest file of a folder that no earlier run took."""
+    rows = _ingest_folder(spark, landing_dir, raw_dir, log_dir, check=False)
+    return _write_pairs(spark, rows, f"{output_dir}/training_dataset.csv", single_file)
 
 
 EXPORT_ROW_SCHEMA = StructType(
@@ -208,3 +259,10 @@ def labelled_reviews_backfill_job(spark: SparkSession, tables_dir: str) -> DataF
     schema = _labelled_schema(pipelines.LABELLED_COLUMNS).add("export_file", StringType())
     back = csv_files.read_csv_dataset(spark, out, schema)
     return back.select(*PQ.LABELLED_BY_FILE_COLUMNS)
+
+
+def upsert_curated_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every valid file into a stored curated table and return its rows, one per review id."""
+    curated = f"{new_run_folder(spark, 'curated')}/versions"
+    merge_curated(PQ.labelled_by_file(spark, tables_dir), curated)
+    return read_curated_table(spark, curated)

@@ -40,15 +40,9 @@ def clean_stage_preview(spark: SparkSession, tables_dir: str, n: int = 5, show:
     return sample
 
 
-def clean_reviews_full(spark: SparkSession, tables_dir: str, all_columns: bool = False) -> DataFrame:
-    """Full clean stage on the latest export file.
-
-    The stage keeps every surviving column; the result carries the
-    always-present ones (rating, the flag and the five review columns) unless
-    ``all_columns``.
-    """
-    cleaned = pipelines.clean_full(latest_file_rows(spark, tables_dir).select(*PAYLOAD_COLUMNS))
-    return cleaned if all_columns else cleaned.select(*pipelines.LABELLED_COLUMNS[:-1])
+def clean_reviews_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full clean stage on the latest export file, with every column that survives it."""
+    return pipelines.clean_full(latest_file_rows(spark, tables_dir).select(*PAYLOAD_COLUMNS))
 
 
 def valid_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,8 +58,8 @@ def labelled_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     Keeps ``export_file`` and ``file_modified`` for downstream merging.
     """
     exports = review_exports(spark, tables_dir).select("export_file", "file_modified", *PAYLOAD_COLUMNS)
-    rows, small = rows_of_files(exports, valid_export_files(spark, tables_dir))
-    cleaned = pipelines.clean_full_per_file(rows, ["export_file", "file_modified"], broadcast_groups=small)
+    rows = rows_of_files(exports, valid_export_files(spark, tables_dir))
+    cleaned = pipelines.clean_full_per_file(rows, ["export_file", "file_modified"])
     return pipelines.label_full(cleaned)
 
 
@@ -112,3 +106,20 @@ def sentiment_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
     shared_root(spark)
     curated = upsert_curated_reviews(spark, tables_dir).checkpoint(eager=True)
     return train_and_score(curated)
+
+
+def suspicious_rule_tuning(spark: SparkSession, tables_dir: str, most: int = 15) -> DataFrame:
+    """What the classifier's accuracy says about the word limit of the suspicious-review rule.
+
+    One row per limit from 1 to ``most``: the held-out reviews with at least so
+    many words, and the share of them whose sentiment the classifier predicts.
+    """
+    from revsieve.models.sentiment import train_and_score
+
+    shared_root(spark)
+    curated = upsert_curated_reviews(spark, tables_dir).checkpoint(eager=True)
+    words = curated.select("review_id", F.least(word_count("review_content"), F.lit(most)).alias("n"))
+    scored = train_and_score(curated).join(words, "review_id").where("n > 0")
+    right = F.avg((F.col("sentiment") == F.col("predicted")).cast("double"))
+    limits = scored.withColumn("min_words", F.explode(F.sequence(F.lit(1), "n")))
+    return limits.groupBy("min_words").agg(F.count("*").alias("reviews"), right.alias("accuracy"))

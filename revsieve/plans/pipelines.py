@@ -96,7 +96,7 @@ def clean_full(df: DataFrame) -> DataFrame:
     return out.select(*non_packed, "suspicious_review", *PACKED_COLUMNS)
 
 
-def clean_full_per_file(df: DataFrame, group: list[str] | None = None, broadcast_groups: bool = True) -> DataFrame:
+def clean_full_per_file(df: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Full clean stage applied to every file alone, in one distributed job.
 
     Column dropping and de-duplication are per file (``group``, default
@@ -105,9 +105,7 @@ def clean_full_per_file(df: DataFrame, group: list[str] | None = None, broadcast
     for a file is set to NULL on that file's rows: it is then constant within
     the file, so it affects neither the per-file de-duplication nor the NULL
     check (which only the protected columns can fail).  The per-file survivor
-    flags are one row per file; they are broadcast when the caller has bounded
-    the number of files, else joined by a shuffle that adaptive execution can
-    split for a hot file.
+    flags are one row per file; Spark picks how to join them from their size.
     """
     group = group or ["export_file"]
     payload = [c for c in PAYLOAD_COLUMNS if c in df.columns]
@@ -117,7 +115,7 @@ def clean_full_per_file(df: DataFrame, group: list[str] | None = None, broadcast
     keep = kept.groupBy(group[0]).agg(
         *[(F.count_if(F.col(c).isNull()) == 0).alias(f"__keep_{c}") for c in droppable]
     )
-    masked = kept.join(F.broadcast(keep) if broadcast_groups else keep, group[0]).select(
+    masked = kept.join(keep, group[0]).select(
         *group,
         *[
             F.when(F.col(f"__keep_{c}"), F.col(c)).alias(c) if c in droppable else F.col(c)

@@ -9,8 +9,10 @@ table of runs.  The landing folder is never modified.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -33,11 +35,14 @@ LOG_SCHEMA = StructType(
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored there; errors other than a missing path are raised."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema(LOG_SCHEMA).parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def init_ingest_log(spark: SparkSession, log_path: str, history: DataFrame | None = None) -> None:
@@ -68,6 +73,7 @@ def raw_zone_schema(exports: DataFrame) -> StructType:
 def _write_raw(rows: DataFrame, raw_path: str) -> None:
     (
         rows.select(*EXPORT_COLUMNS)
+        .hint("rebalance", "export_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("export_file")
@@ -88,16 +94,21 @@ def ingest_latest_export(
     log_path: str,
     raw_path: str,
     pattern: str = "*.csv",
+    check: Callable[[Row], None] | None = None,
 ) -> DataFrame:
     """Load the newest eligible file not yet ingested; return its rows read back from the raw zone.
 
     Raises ``FileNotFoundError`` (and writes nothing) when no file qualifies.
+    ``check`` gets the chosen file's listing row before anything is written; an
+    error that it raises leaves the raw zone and the log as they were.
     """
     log = read_ingest_log(spark, log_path)
     chosen = landing.pending_files(listing, log, pattern).orderBy(*landing.newest_first()).limit(1).collect()
     if not chosen:
         raise FileNotFoundError(f"no export file left to ingest matching {pattern!r}")
     f = chosen[0]
+    if check:
+        check(f)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     _write_raw(rows_of_file(exports, f["file_path"]), raw_path)
     loaded = rows_of_file(read_raw_zone(spark, raw_path, raw_zone_schema(exports)), f["file_path"])
@@ -110,6 +121,14 @@ def ingest_latest_export(
     return loaded
 
 
+def log_failed_run(spark: SparkSession, log_path: str, file: Row) -> None:
+    """Record that a run took a file and failed for good."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_id = _next_run_id(read_ingest_log(spark, log_path))
+    run = (run_id, file["file_name"], file["modified_at"], now, now, "FAILED", None)
+    _append_runs(spark, log_path, spark.createDataFrame([run], LOG_SCHEMA))
+
+
 def drain_landing_backlog(
     spark: SparkSession,
     listing: DataFrame,
@@ -133,10 +152,10 @@ def drain_landing_backlog(
     if not pending.take(1):
         return spark.createDataFrame([], "file_path string, load_round int, rows_loaded bigint")
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows, _ = rows_of_files(exports, pending)
+    rows = rows_of_files(exports, pending)
     _write_raw(rows, raw_path)
     raw = read_raw_zone(spark, raw_path, raw_zone_schema(exports))
-    loaded_rows, _ = rows_of_files(raw, pending)
+    loaded_rows = rows_of_files(raw, pending)
     counts = loaded_rows.groupBy("export_file").agg(F.count(F.lit(1)).alias("n"))
     result = (
         pending.join(counts, pending["file_path"] == counts["export_file"], "left")

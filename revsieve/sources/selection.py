@@ -5,21 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A file list up to this many rows is shipped to every task instead of shuffled.
-MAX_BROADCAST_FILES = 1_000_000
-
 
 def rows_of_file(exports: DataFrame, file_path: str) -> DataFrame:
     """Rows of one export file; the literal filter reaches the Parquet scan."""
     return exports.where(F.col("export_file") == F.lit(file_path))
 
 
-def rows_of_files(exports: DataFrame, files: DataFrame, path_col: str = "file_path") -> tuple[DataFrame, bool]:
-    """Rows of the listed files (a semi-join), and whether the list was small enough to broadcast.
-
-    The file list is metadata (one row per file); its size is checked before it
-    is broadcast, and a larger list is joined by a shuffle instead.
-    """
-    paths = files.select(F.col(path_col).alias("export_file")).distinct()
-    small = paths.count() <= MAX_BROADCAST_FILES
-    return exports.join(F.broadcast(paths) if small else paths, "export_file", "left_semi"), small
+def rows_of_files(exports: DataFrame, files: DataFrame, path_col: str = "file_path") -> DataFrame:
+    """Rows of the listed files: a semi-join whose strategy Spark picks from the size of the list."""
+    return exports.join(files.select(F.col(path_col).alias("export_file")), "export_file", "left_semi")

@@ -27,6 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
@@ -71,7 +72,7 @@ FileJob = Callable[[SparkSession, DataFrame], None]
 
 def _write_per_file(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one folder per export file, replacing only the folders of the files present."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_file")
+    writer = df.hint("rebalance", "export_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_file")
     if fmt == "csv":
         writer.options(**csv_files.CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
     else:
@@ -111,7 +112,7 @@ def per_file_batches(
             else:
                 header = _header(spark, f["path"])
                 names = parse_header(header) if header is not None else None
-                missing = [c for c in required if names is None or c not in names]
+                missing = None if names is None else [c for c in required if c not in names]
                 if header is None or missing:
                     reason = "bad_header"
             if reason is None:
@@ -153,7 +154,7 @@ def start_file_stream(
 # --- the per-file jobs ---------------------------------------------------------
 
 def _labelled(rows: DataFrame) -> DataFrame:
-    cleaned = pipelines.clean_full_per_file(rows, ["export_file", "file_modified"], broadcast_groups=True)
+    cleaned = pipelines.clean_full_per_file(rows, ["export_file", "file_modified"])
     return pipelines.label_full(cleaned)
 
 
@@ -175,11 +176,16 @@ def read_labelled_output(spark: SparkSession, output_dir: str) -> DataFrame:
     ])
 
 
+def merge_curated(labelled: DataFrame, versions_dir: str) -> None:
+    """Merge labelled files into the curated table; a file merged before replaces its earlier versions."""
+    _write_per_file(file_versions(labelled), versions_dir)
+
+
 def curated_versions_job(versions_dir: str) -> FileJob:
     """Label each file and store its best version of each review, replacing that file's versions."""
 
     def run(spark: SparkSession, rows: DataFrame) -> None:
-        _write_per_file(file_versions(_labelled(rows)), versions_dir)
+        merge_curated(_labelled(rows), versions_dir)
 
     return run
 
@@ -215,4 +221,20 @@ def read_quality_reports(spark: SparkSession, reports_dir: str) -> DataFrame:
 
 
 def read_skipped(spark: SparkSession, skipped_dir: str) -> DataFrame:
+    """Skipped files with their reasons; no rows if the stream skipped none."""
+    try:
+        spark.read.schema(SKIP_SCHEMA).parquet(skipped_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SKIP_SCHEMA)
     return spark.read.option("basePath", skipped_dir).parquet(skipped_dir).select("export_file", "reason", "missing")
+
+
+def skipped_files_report(skipped: DataFrame, exports: DataFrame) -> DataFrame:
+    """Files that a stream skipped for their header, with the number of rows that the training data lacks for it."""
+    bad = skipped.where(F.col("reason") == "bad_header")
+    rows = exports.groupBy("export_file").agg(F.count("*").alias("rows_skipped"))
+    return bad.join(rows, "export_file", "left").select(
+        "export_file", "reason", "missing", F.coalesce("rows_skipped", F.lit(0)).cast("long").alias("rows_skipped")
+    )

@@ -1,11 +1,16 @@
 import os
+import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from revsieve.plans import file_queries as FQ
+from revsieve.plans import pipeline_queries as PQ
 from revsieve.sources import csv_files, ingest, landing
 from revsieve.sources.tables import ingest_log, landing_files, review_exports
+from revsieve.streaming.file_arrival import merge_curated, read_curated_table
+from tests import brute_pipeline as brute
 
 # Values made up for the test: quotes, commas, newlines, outer spaces, non-ASCII, NULL vs empty.
 ODD_VALUES = [("a", None), ("", "x"), (" b ", 'q"u,o\nte'), (None, ""), ("a\rb", "#x"), ('"', " "), ("\t", "é👍")]
@@ -66,8 +71,65 @@ def test_drain_loads_each_file_once(spark, sf001, tmp_path):
         assert raw_rows.where(F.col("export_file") == r.file_path).count() == r.rows_loaded
 
 
-def test_labelled_reviews_job_fails_on_missing_columns(spark, tmp_path):
-    from revsieve.plans.pipelines import check_required_columns
+def _labelled_brute(pdf):
+    return Counter(tuple(sorted({**r, "sentiment": brute.label(r["rating"])}.items())) for r in brute.clean_full(pdf))
 
-    with pytest.raises(ValueError, match="rating"):
-        check_required_columns(["discount_percentage", "user_id", "user_name", "review_id", "review_title", "review_content"])
+
+def _stored(df):
+    return Counter(tuple(sorted(r.asDict().items())) for r in df.collect())
+
+
+def _rows_pdf(spark, path, export_file):
+    rows = review_exports(spark, path).where(F.col("export_file") == export_file)
+    return rows.toPandas().astype(object).where(lambda d: d.notna(), None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_labelled_reviews_job_equals_brute_force(spark, data_root, scale):
+    path = f"{data_root}/{scale}"
+    pending = landing.pending_files(landing_files(spark, path), ingest_log(spark, path)).orderBy(*landing.newest_first())
+    expected = _labelled_brute(_rows_pdf(spark, path, pending.first()["file_path"]))
+    assert _stored(FQ.labelled_reviews_job(spark, path)) == expected
+
+
+def test_folder_runs_take_one_file_after_the_other(spark, sf001, tmp_path):
+    # The folder has a space, a plus sign, a percent sign and an accent on purpose.
+    folders = [str(tmp_path / name) for name in ("land +%é x", "raw", "log", "out")]
+    os.mkdir(folders[0])
+    exports = review_exports(spark, sf001)
+    valid = [r.export_file for r in exports.where("rating is not null").select("export_file").distinct().limit(2).collect()]
+    for at, export_file in enumerate(valid):
+        rows = exports.where(F.col("export_file") == export_file).orderBy("row_in_file").select(*brute.PAYLOAD)
+        csv_files.write_csv_dataset(rows, str(tmp_path / "part"), single_file=True)
+        (part,) = (tmp_path / "part").glob("part-*.csv")
+        shutil.copy(part, f"{folders[0]}/e {at}.csv")
+        os.utime(f"{folders[0]}/e {at}.csv", (1e9 - at, 1e9 - at))
+    (tmp_path / "land +%é x" / "bad.csv").write_text("user_id,Rating,rating,rating\n")
+    os.utime(tmp_path / "land +%é x" / "bad.csv", (2e9, 2e9))
+    with pytest.raises(ValueError, match="review_content"):
+        FQ.label_landing_folder(spark, *folders)
+    assert not os.path.exists(folders[3])
+    for export_file in valid:
+        assert _stored(FQ.label_landing_folder(spark, *folders)) == _labelled_brute(_rows_pdf(spark, sf001, export_file))
+    with pytest.raises(FileNotFoundError):
+        FQ.label_landing_folder(spark, *folders)
+    pairs = FQ.training_pairs_from_folder(spark, folders[0], *[str(tmp_path / n) for n in ("raw2", "log2", "out2")])
+    assert pairs.count() == 0
+
+
+def test_headers_may_repeat_names_in_other_cases(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    path = tmp_path / "a b" / "c+d é.csv"
+    path.write_text("rating,Rating,user_id\n4,5,U\n", encoding="utf-8")
+    files = spark.createDataFrame([(str(path), "rating,Rating,user_id")], "file_path string, header_line string")
+    (row,) = csv_files.read_export_files(spark, files, relative_to=str(tmp_path)).collect()
+    assert (row.export_file, row.rating, row.user_id, row.user_name) == ("a b/c+d é.csv", "4", "U", None)
+
+
+def test_curated_table_is_stored_once_per_review(spark, sf001, tmp_path):
+    labelled = PQ.labelled_by_file(spark, sf001).checkpoint()
+    for _ in range(2):
+        merge_curated(labelled, str(tmp_path / "curated"))
+    stored = read_curated_table(spark, str(tmp_path / "curated"))
+    assert _stored(stored) == _stored(PQ.upsert_curated_reviews(spark, sf001))
+    assert stored.count() == stored.select("review_id").distinct().count()

@@ -24,7 +24,7 @@ def test_full_clean_matches_brute_force(spark, data_root, scale):
     latest = landing.latest_export_file(landing_files(spark, path)).first()["file_path"]
     pdf = _exports_pdf(spark, path)
     expected = refp.clean_full(pdf[pdf.export_file == latest])
-    got = PQ.clean_reviews_full(spark, path, all_columns=True)
+    got = PQ.clean_reviews_full(spark, path)
     assert Counter(tuple(sorted(r.asDict().items())) for r in got.collect()) == Counter(
         tuple(sorted(r.items())) for r in expected
     )

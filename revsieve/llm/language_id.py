@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from revsieve.llm.subword import TextModel, fit_classifier
+from revsieve.llm.subword import TextModel, class_sample, fit_classifier
 from revsieve.llm.words import Block, map_texts
 
 UNKNOWN = "und"
@@ -46,7 +46,7 @@ def identify_language(
     and rejected; so is every text if there are no examples. Repeated rows and
     rows with a NULL key are treated like any other.
     """
-    model = fit_classifier(examples, text, key, language, per_language, mark_repeats=False)
+    model = fit_classifier(class_sample(examples, key, language, per_language), text, language, mark_repeats=False)
     least = least_score(model) if model else 0.0
 
     def predict(block: Block) -> list[np.ndarray | pa.Array]:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revsieve.llm.subword import fit_classifier
+from revsieve.llm.subword import class_sample, fit_classifier
 from revsieve.llm.words import Block, map_texts
 
 GOOD_FROM = 0.7
@@ -27,8 +27,9 @@ def score_quality(
     features. Without labels every score is 0.5. Repeated rows score alike.
     """
     marks = labels.filter("quality in (0, 1)").select(F.col(key).alias("label_key"), "quality")
-    texts = df.select(key, text).join(marks, F.col(key) == F.col("label_key"))
-    model = fit_classifier(texts, text, key, "quality", per_class, mark_repeats=True)
+    sample = F.broadcast(class_sample(marks, "label_key", "quality", per_class))
+    texts = df.select(key, text).join(sample, F.col(key) == F.col("label_key"))
+    model = fit_classifier(texts, text, "quality", mark_repeats=True)
 
     def score(block: Block) -> list[np.ndarray]:
         if model is None or len(model.classes) < 2:

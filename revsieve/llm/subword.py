@@ -136,14 +136,19 @@ def bucket(key: str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % parts
 
 
-def fit_classifier(df: DataFrame, text: str, key: str, label: str, per_class: int, mark_repeats: bool) -> TextModel | None:
-    """Fit on about ``per_class`` whole texts of each class, chosen by a hash of the key; None without labelled texts."""
+def class_sample(df: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
+    """About ``per_class`` rows of each of the 200 most common classes, chosen by a hash of the key."""
     known = df.filter(F.col(label).isNotNull())
     counts = {r[label]: r["count"] for r in known.groupBy(label).count().orderBy(F.desc("count")).limit(200).collect()}
     if not counts:
-        return None
+        return known.limit(0)
     spread = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, min(1_000_000, per_class * 1_000_000 // n + 1))])
-    sample = known.filter(spread < share[F.col(label)]).limit(2 * per_class * len(counts))
+    return known.filter(spread < share[F.col(label)]).limit(2 * per_class * len(counts))
+
+
+def fit_classifier(sample: DataFrame, text: str, label: str, mark_repeats: bool) -> TextModel | None:
+    """Fit on the whole texts of a sample of bounded size; None if it is empty."""
     rows = map_texts(sample, text, [label], "ids binary, counts binary", partial(_feature_counts, mark_repeats=mark_repeats))
-    return train([(bytes(r["ids"]), bytes(r["counts"]), r[label]) for r in rows.collect()], mark_repeats)
+    examples = [(bytes(r["ids"]), bytes(r["counts"]), r[label]) for r in rows.collect()]
+    return train(examples, mark_repeats) if examples else None

@@ -13,9 +13,9 @@ import numpy as np
 
 from revsieve.llm.words import Block
 
-SLOTS = 1 << 21
-POOL_IDS = 12_000_000
-MAX_PIECES = 150_000
+SLOTS = 1 << 20
+POOL_IDS = 6_000_000
+MAX_PIECES = 100_000
 #: Letters, single digits or runs of other signs, as the vocabulary splits plain lower-case words without an apostrophe.
 _PIECES = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 #: Words of these characters need no normalising once they are in lower case.

@@ -30,10 +30,10 @@ from revsieve.llm.words import Block, map_texts, mix
 
 #: At most so many of the most common shingles are put last in the order of rarity; the rest keep the order of their hashes.
 MAX_COMMON = 100_000
-COMMON_IN_BLOCK = 3
+COMMON_IN_BLOCK = 2
 #: One shingle in so many is indexed beyond the least number; linked sets then share as many more.
 SPARE = 20
-COUNTING_BLOCK_BYTES = 2 << 20
+COUNTING_BLOCK_BYTES = 1 << 20
 #: Bits of the table that marks documents whose texts are compared (8 MB).
 MEMBER_BITS = 1 << 26
 #: Families of more classes are compared block by block, each pair of blocks in a group of its own.

@@ -1,7 +1,7 @@
 """Vectorised words, hashes and word shingles of whole texts inside Arrow batches.
 
 A word is a run of characters other than the six ASCII white-space characters.
-Texts are taken in blocks of about one megabyte, so the memory a task needs
+Texts are taken in blocks of about half a megabyte, so the memory a task needs
 does not depend on the batch size; a longer text forms a block of its own.
 NULL text counts as empty text.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from revsieve.llm.workers import ship_package
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 NEWLINE = 10
 
 SPACE = np.zeros(256, bool)

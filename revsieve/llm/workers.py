@@ -12,8 +12,18 @@ from pyspark.sql import SparkSession
 _shipped: set[str] = set()
 
 
+#: Rows that Spark hands to a Python worker at once; its own default suits short rows.
+BATCH_ROWS = "arrow.maxRecordsPerBatch"
+SPARK_DEFAULT, LONG_TEXTS = "10000", "1000"
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Distribute the package's source once per application through Spark's own file service."""
+    """Distribute the package's source once per application through Spark's own file service.
+
+    Also lowers the session's batch size for long texts, unless it was set to something else.
+    """
+    if spark.conf.get(f"spark.sql.execution.{BATCH_ROWS}", SPARK_DEFAULT) == SPARK_DEFAULT:
+        spark.conf.set(f"spark.sql.execution.{BATCH_ROWS}", LONG_TEXTS)
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return

@@ -34,8 +34,8 @@ COMMON_IN_BLOCK = 2
 #: One shingle in so many is indexed beyond the least number; linked sets then share as many more.
 SPARE = 20
 COUNTING_BLOCK_BYTES = 1 << 20
-#: Bits of the table that marks documents whose texts are compared (8 MB).
-MEMBER_BITS = 1 << 26
+#: Bits of the table that marks documents whose texts are compared (4 MB).
+MEMBER_BITS = 1 << 25
 #: Families of more classes are compared block by block, each pair of blocks in a group of its own.
 BLOCK_CLASSES = 4_000
 

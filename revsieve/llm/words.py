@@ -191,5 +191,6 @@ def map_texts(
                     kept = [x.take(pa.array(rows)) for x in kept]
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in made]
                 yield pa.RecordBatch.from_arrays(kept + made, names)
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)

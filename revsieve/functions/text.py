@@ -53,6 +53,16 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (strip_whitespace(c) == F.lit(""))
 
 
+def digest(columns: list[Column | str]) -> Column:
+    """SHA-256 over several text values; equal only for rows equal in every one of them.
+
+    Each value is preceded by its length, and NULL has a mark of its own, so
+    neither a moved border between values nor an empty text looks like another row.
+    """
+    cells = [F.coalesce(F.concat(F.length(c), F.lit(":"), c), F.lit("-")) for c in map(_col, columns)]
+    return F.unhex(F.sha2(F.concat(*cells), 256))
+
+
 def strip_non_ascii(c: Column | str) -> Column:
     """Delete every character above U+007F; NULL stays NULL."""
     return F.regexp_replace(_col(c), NON_ASCII_PATTERN + "+", "")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsieve.functions.rating import parse_rating, sentiment, sentiment_script
-from revsieve.functions.text import WHITESPACE_CLASS, count_non_ascii, has_markup, is_blank, strip_non_ascii
+from revsieve.functions.text import WHITESPACE_CLASS, count_non_ascii, digest, has_markup, is_blank, strip_non_ascii
 from revsieve.functions.tokens import split_tokens, suspicious_whitespace
 from revsieve.operators.filters import format_rule_checks
 from revsieve.schema import PACKED_COLUMNS
@@ -48,27 +48,29 @@ def misaligned_rows(df: DataFrame, key: list[str]) -> DataFrame:
 def quality_counts(df: DataFrame, payload: list[str], group: str = "export_file") -> DataFrame:
     """Per group: rows, duplicates and the problem counts the cleaning stages act on.
 
-    Stage one groups by the group column plus every payload column, which
-    both counts exact duplicates and collapses copies before the (more costly)
-    rule checks run once per distinct row.  Stage two sums per group.
+    Stage one checks every row and counts copies by a digest of the payload, so
+    only digests and outcomes are shuffled.  Stage two sums per group.
     """
-    distinct_rows = df.groupBy(group, *payload).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
     checks = format_rule_checks(
         strip_non_ascii("discount_percentage"), strip_non_ascii("user_id"), strip_non_ascii("user_name")
     )
 
-    def rows_where(cond: Column) -> Column:
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
-
+    problems = {
+        **{f"fail_{name}": ~ok for name, ok in checks.items()},
+        "blank_content": is_blank("review_content"),
+        "unparsed_rating": parse_rating("rating").isNull(),
+        "misaligned": is_misaligned(),
+        "suspicious": suspicious_whitespace("review_content"),
+    }
+    checked = df.select(
+        group, digest(payload).alias("__row"), *[F.coalesce(p, F.lit(False)).alias(name) for name, p in problems.items()]
+    )
+    distinct_rows = checked.groupBy(group, "__row", *problems).agg(F.count(F.lit(1)).alias("__n"))
     return distinct_rows.groupBy(group).agg(
         F.sum(n).cast("long").alias("rows"),
         (F.sum(n) - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
-        *[rows_where(~ok).alias(f"fail_{name}") for name, ok in checks.items()],
-        rows_where(is_blank("review_content")).alias("blank_content"),
-        rows_where(parse_rating("rating").isNull()).alias("unparsed_rating"),
-        rows_where(is_misaligned()).alias("misaligned"),
-        rows_where(F.coalesce(suspicious_whitespace("review_content"), F.lit(False))).alias("suspicious"),
+        *[F.sum(F.when(F.col(p), n).otherwise(F.lit(0))).cast("long").alias(p) for p in problems],
     )
 
 
@@ -133,12 +135,14 @@ def duplicate_groups(df: DataFrame, payload: list[str]) -> DataFrame:
     """Groups of rows equal in every payload column, named by their first row.
 
     Two aggregations: per (payload, file) then per payload, so even a group
-    of copies holding a large share of the table is combined map-side.
+    of copies holding a large share of the table is combined map-side.  A digest
+    stands for the payload in the shuffles.
     """
-    per_file = df.groupBy(*payload, "export_file").agg(
+    rows = df.select("product_id", digest(payload).alias("__row"), "export_file", "row_in_file")
+    per_file = rows.groupBy("product_id", "__row", "export_file").agg(
         F.count(F.lit(1)).alias("__n"), F.min("row_in_file").alias("__first")
     )
-    groups = per_file.groupBy(*payload).agg(
+    groups = per_file.groupBy("product_id", "__row").agg(
         F.sum("__n").cast("long").alias("copies"),
         F.count(F.lit(1)).cast("long").alias("files"),
         F.min(F.struct("export_file", "__first")).alias("__head"),

@@ -62,14 +62,14 @@ def _clean_columns(kept: DataFrame) -> DataFrame:
     )
 
 
-def _flag_unpack_dedup(df: DataFrame, extra: list[str]) -> DataFrame:
+def _flag_unpack_dedup(df: DataFrame) -> DataFrame:
     """Steps 5-8: drop blank text, flag, unpack, drop incomplete rows, de-duplicate."""
     flagged = filters.drop_blank_text(df, "review_content").withColumn(
         "suspicious_review", suspicious_whitespace("review_content")
     )
     others = [c for c in df.columns if c not in PACKED_COLUMNS]
     unpacked = reshape.zip_explode(flagged.select(*others, "suspicious_review", *PACKED_COLUMNS), PACKED_COLUMNS, mode="longest")
-    complete = unpacked.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in PROTECTED_COLUMNS + extra]))
+    complete = unpacked.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in PROTECTED_COLUMNS]))
     return complete.distinct()
 
 
@@ -92,7 +92,7 @@ def clean_full(df: DataFrame) -> DataFrame:
     kept = filters.apply_format_rules(df.select(*payload), payload)
     survivors = _clean_columns(filters.drop_columns_with_nulls(kept, protect=PROTECTED_COLUMNS))
     non_packed = [c for c in survivors.columns if c not in PACKED_COLUMNS]
-    out = _flag_unpack_dedup(survivors, extra=[])
+    out = _flag_unpack_dedup(survivors)
     return out.select(*non_packed, "suspicious_review", *PACKED_COLUMNS)
 
 
@@ -106,6 +106,10 @@ def clean_full_per_file(df: DataFrame, group: list[str] | None = None) -> DataFr
     the file, so it affects neither the per-file de-duplication nor the NULL
     check (which only the protected columns can fail).  The per-file survivor
     flags are one row per file; Spark picks how to join them from their size.
+
+    Returns ``group``, ``rating``, ``suspicious_review`` and the review columns.
+    The other columns only tell rows apart, so one digest stands for them when
+    reviews are unpacked and shuffled; rows that differ in them alone all stay.
     """
     group = group or ["export_file"]
     payload = [c for c in PAYLOAD_COLUMNS if c in df.columns]
@@ -117,12 +121,10 @@ def clean_full_per_file(df: DataFrame, group: list[str] | None = None) -> DataFr
     )
     masked = kept.join(keep, group[0]).select(
         *group,
-        *[
-            F.when(F.col(f"__keep_{c}"), F.col(c)).alias(c) if c in droppable else F.col(c)
-            for c in payload
-        ],
+        *PROTECTED_COLUMNS,
+        T.digest([F.when(F.col(f"__keep_{c}"), F.col(c)) for c in droppable]).alias("__others"),
     )
-    return _flag_unpack_dedup(_clean_columns(masked), extra=[])
+    return _flag_unpack_dedup(_clean_columns(masked)).drop("__others")
 
 
 def label_full(cleaned: DataFrame) -> DataFrame:

@@ -65,3 +65,19 @@ def label(rating):
     if v is not None and v <= 2:
         return "negative"
     return "neutral"
+
+
+def clean_basic(rows: list[dict]) -> list[dict]:
+    out = []
+    for r in rows:
+        text = ref.clean_text(r["review_content"])
+        if text is not None:
+            tokens = text.split(" ")
+            out.append({**r, "review_content": text, "suspicious_review": len(tokens) < 5 or len(set(tokens)) == 1})
+    return out
+
+
+def script_label(rating):
+    number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?inf(inity)?", (rating or "").strip(ref.WS), re.I)
+    v = float(number[0]) if number else 3
+    return "positive" if v >= 4 else "negative" if v <= 2 else "neutral"

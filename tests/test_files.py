@@ -92,6 +92,16 @@ def test_labelled_reviews_job_equals_brute_force(spark, data_root, scale):
     assert _stored(FQ.labelled_reviews_job(spark, path)) == expected
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_training_pairs_job_equals_brute_force(spark, data_root, scale):
+    path = f"{data_root}/{scale}"
+    pending = landing.pending_files(landing_files(spark, path), ingest_log(spark, path)).orderBy(*landing.newest_first())
+    rows = _rows_pdf(spark, path, pending.first()["file_path"]).to_dict("records")
+    expected = Counter((r["review_content"], brute.script_label(r["rating"])) for r in brute.clean_basic(rows))
+    assert expected
+    assert Counter(map(tuple, FQ.training_pairs_job(spark, path).collect())) == expected
+
+
 def test_folder_runs_take_one_file_after_the_other(spark, sf001, tmp_path):
     # The folder has a space, a plus sign, a percent sign and an accent on purpose.
     folders = [str(tmp_path / name) for name in ("land +%é x", "raw", "log", "out")]

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from revsieve.functions.text import digest
 from revsieve.plans import pipeline_queries as PQ
 from revsieve.plans import pipelines
 from revsieve.sources import landing
@@ -30,6 +31,19 @@ def test_full_clean_matches_brute_force(spark, data_root, scale):
     )
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_basic_clean_and_its_preview_match_brute_force(spark, data_root, scale):
+    path = f"{data_root}/{scale}"
+    latest = landing.latest_export_file(landing_files(spark, path)).first()["file_path"]
+    pdf = _exports_pdf(spark, path)
+    cleaned = refp.clean_basic(pdf[pdf.export_file == latest].to_dict("records"))
+    expected = Counter(tuple(r[c] for c in pipelines.BASIC_COLUMNS) for r in cleaned)
+    assert Counter(map(tuple, PQ.clean_reviews_basic(spark, path).collect())) == expected
+    preview = [tuple(r) for r in PQ.clean_stage_preview(spark, path, show=False).collect()]
+    assert len(set(preview)) == len(preview) == min(5, len({t[:2] for t in expected}))
+    assert set(preview) <= set(expected)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_backfill_equals_each_file_alone(spark, data_root, scale):
     path = f"{data_root}/{scale}"
@@ -86,6 +100,12 @@ def test_clean_basic_rows(spark):
     assert got == {1: ("", True), 4: ("ab c d e", True), 5: ("nice  one", True)}
 
 
+def test_digest_tells_rows_apart(spark):
+    rows = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("", ""), ("-", "-"), ("1:a", None), ("ab", "c")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    assert df.select(digest(["a", "b"])).distinct().count() == len(set(rows))
+
+
 def test_missing_required_column_is_an_error(spark):
     df = spark.createDataFrame([("x",)], "rating string")
     with pytest.raises(ValueError, match="discount_percentage"):

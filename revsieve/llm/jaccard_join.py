@@ -1,8 +1,8 @@
 """Exact similarity join of documents on their five-word shingles.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches the
-threshold; the result gives each document the smallest document it can reach
-over links.
+threshold; the result gives each document the number of its links and the
+smallest document it can reach over links.
 
 Documents with equal sets form one class, so copies are never compared. Each
 class enters an index under its rarest shingles, as many as any linked set must
@@ -10,8 +10,8 @@ share one of. An index list is ordered by set size and broken where the next set
 is too large for all before it, so whole blocks of it are skipped. Classes that
 stay together in some list form a family. Inside a family the sets are
 taken by size: a set's answers come first from bounds on the answers of the most
-similar set before it, and only undecided pairs are intersected; sets that are
-connected already are not compared again.
+similar set before it, and only undecided pairs are intersected. Links are
+counted where they are found, so a large family gives no row per link.
 """
 
 from __future__ import annotations
@@ -87,10 +87,18 @@ def _set_bytes(block: Block) -> list[pa.Array]:
     return [pa.array([s.tobytes() for s in block.shingle_sets()], pa.binary())]
 
 
-def link_family(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Edges that connect exactly the sets that links connect."""
+def link_family(
+    ids: list[int], sets: list[np.ndarray], copies: list[int], sides: list[int], percent: int
+) -> tuple[list[tuple[int, int]], dict[int, int]]:
+    """Edges that connect exactly the sets that links connect, and the number of documents that each set links to.
+
+    If the sets come from two sides, only those of different sides are compared.
+    """
     order = sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i]))
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
+    weights, side = np.array(copies, np.int64)[order], np.array(sides, np.int64)[order]
+    across = len(set(sides)) > 1
+    links = np.zeros(len(ids), np.int64)
     sizes = np.array([len(s) for s in sets], np.int64)
     ends = np.cumsum(sizes)
     shingles, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -120,7 +128,12 @@ def link_family(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tu
         known, known_overlap = np.empty(0, np.int64), np.empty(0, np.int64)
         if found:
             candidates, shared = np.unique(np.concatenate(found), return_counts=True)
-            candidates, shared = candidates[candidates >= smallest], shared[candidates >= smallest]
+            wanted = candidates >= smallest
+            if across:
+                wanted &= side[candidates] != side[y]
+            candidates, shared = candidates[wanted], shared[wanted]
+            found = candidates.tolist()
+        if found:
             least = -(-percent * (sizes[candidates] + size) // (100 + percent))
             present[own] = True
             nearest = int(np.argmax(shared))
@@ -135,9 +148,8 @@ def link_family(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tu
             of_candidate = overlap_x[place] if len(of_x) else np.zeros(len(candidates), np.int64)
             surely = seen & (of_candidate - (sizes[x] - both) >= least)
             never = seen & (of_candidate + (size - both) < least)
-            linked += candidates[surely].tolist()
-            joined = np.isin(group[candidates], group[linked]) if linked else np.zeros(len(candidates), bool)
-            open_ones = np.flatnonzero(~(surely | never | joined) & (candidates != x))
+            linked += candidates[surely & (candidates != x)].tolist()
+            open_ones = np.flatnonzero(~(surely | never) & (candidates != x))
             if len(open_ones):
                 exact = overlaps(candidates[open_ones])
                 linked += candidates[open_ones][exact >= least[open_ones]].tolist()
@@ -146,32 +158,36 @@ def link_family(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tu
                 by_id = np.argsort(known)
                 known, known_overlap = known[by_id], known_overlap[by_id]
             present[own] = False
+            links[linked] += weights[y]
+            links[y] += weights[linked].sum()
             for z in linked:
                 if group[z] != group[y]:
                     edges.append((ids[z], ids[y]))
                     group[group == group[z]] = group[y]
         answers.append((known, known_overlap))
-    return edges
+    return edges, {i: n for i, n in zip(ids, links.tolist()) if n}
 
 
 def _link_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links of each family; its rows follow each other, possibly over several batches."""
-    current, ids, sets = None, [], []
+    """Edges (a, b) and link counts (a, links) of each family; its rows follow each other, possibly over several batches."""
+    current, rows = None, []
 
     def finish() -> Iterator[pa.RecordBatch]:
-        edges = link_family(ids, sets, percent) if len(ids) > 1 else []
-        if edges:
-            a, b = np.array(edges, np.int64).T
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        # Two blocks of which one is empty have nothing to compare: each block is also compared with itself.
+        if len(rows) > 1 and (current[1] == current[2] or len({side for *_, side in rows}) > 1):
+            edges, links = link_family(*map(list, zip(*rows)), percent)
+            a = [*(a for a, _ in edges), *links]
+            b = [*(b for _, b in edges), *[None] * len(links)]
+            n = [*[None] * len(edges), *links.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, b, n)], ["a", "b", "links"])
 
     for batch in batches:
-        family, low, high, doc, content = (c.to_pylist() for c in batch.columns)
-        for key, i, s in zip(zip(family, low, high), doc, content):
+        family, low, high, own, copies, doc, content = (c.to_pylist() for c in batch.columns)
+        for key, side, n, i, s in zip(zip(family, low, high), own, copies, doc, content):
             if key != current:
                 yield from finish()
-                current, ids, sets = key, [], []
-            ids.append(i)
-            sets.append(np.frombuffer(s, np.uint64))
+                current, rows = key, []
+            rows.append((i, np.frombuffer(s, np.uint64), n, side))
     yield from finish()
 
 
@@ -198,13 +214,13 @@ def _only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(key, n_shingles, component_id) for every row.
+    """(key, n_shingles, component_id, n_links) for every row.
 
     ``component_id`` is the smallest key reachable over links, the row's own
-    included. Texts are compared in lower case (A-Z). A text of fewer than five
+    included; ``n_links`` is the number of other rows that the row links with. Texts are compared in lower case (A-Z). A text of fewer than five
     words is one shingle; NULL, empty and blank texts have none and link with
     nothing. Repeated rows link with each other. Rows with a NULL key and a text
-    like none with a key have a NULL component. Other columns are ignored.
+    like none with a key have a NULL component and count only each other. Other columns are ignored.
     """
     docs = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     summary = stored(
@@ -221,9 +237,9 @@ def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key:
     common = np.array([r["shingle"] for r in top], np.int64).view(np.uint64)
     by_value = np.argsort(common)
     common, rank = common[by_value], -by_value
-    classes = summary.filter("n > 0").groupBy("fa", "fb").agg(F.min("doc").alias("head"), F.first("n").alias("n"))
-    classes = stored(classes.filter("head is not null"), "set-classes")
-    heads = classes.select(F.col("head").alias("doc"), "n")
+    classes = summary.filter("n > 0").groupBy("fa", "fb").agg(F.min("doc").alias("head"), F.first("n").alias("n"), F.count("*").alias("copies"))
+    classes = stored(classes, "set-classes")
+    heads = classes.filter("head is not null").select(F.col("head").alias("doc"), "n")
 
     entries = map_texts(
         docs, "text", ["doc"], "shingles array<long>", partial(_index_entries, common=common, rank=rank, percent=percent)
@@ -246,24 +262,27 @@ def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key:
     families = stored(connected_components(neighbours), "set-families")
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
     members = (
-        families.join(blocks, "component")
+        families.join(blocks, "component").join(classes.select(F.col("head").alias("node"), "copies"), "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.col("node").alias("doc"), "component",
-            F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+            F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "copies",
         )
     )
-    contents = map_texts(_only_members(docs, members).join(members, "doc"), "text", ["component", "low", "high", "doc"], "content binary", _set_bytes)
+    contents = map_texts(_only_members(docs, members).join(members, "doc"), "text", ["component", "low", "high", "own", "copies", "doc"], "content binary", _set_bytes)
     keys = ["component", "low", "high"]
     grouped = contents.repartition(*keys).sortWithinPartitions(*keys)
-    links = grouped.mapInArrow(partial(_link_groups, percent=percent), "a long, b long")
-    components = connected_components(links).withColumnRenamed("node", "head")
-    result = classes.select("fa", "fb", "head").join(components, "head", "left").select(
-        "fa", "fb", F.coalesce("component", "head").alias("component")
+    found = stored(grouped.mapInArrow(partial(_link_groups, percent=percent), "a long, b long, links long"), "links")
+    components = connected_components(found.filter("b is not null").select("a", "b")).withColumnRenamed("node", "head")
+    links = found.filter("links is not null").groupBy(F.col("a").alias("head")).agg(F.sum("links").alias("links"))
+    result = classes.join(components, "head", "left").join(links, "head", "left").select(
+        "fa", "fb", F.coalesce("component", "head").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
     return summary.join(result, ["fa", "fb"], "left").select(
         F.col("doc").alias(key),
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc")).alias("component_id"),
+        F.coalesce("links", F.lit(0)).alias("n_links"),
     )

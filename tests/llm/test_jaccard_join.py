@@ -23,7 +23,8 @@ def brute_components(rows):
                 both = len(sets[a] & sets[b])
                 if both and 100 * both >= 80 * len(sets[a] | sets[b]) and smallest[b] < smallest[a]:
                     smallest[a], changed = smallest[b], True
-    return {k: (len(sets[k]), smallest[k]) for k in sets}
+    links = lambda a: sum(100 * len(sets[a] & s) >= 80 * len(sets[a] | s) > 0 for b, s in sets.items() if a != b)
+    return {k: (len(sets[k]), smallest[k], links(k)) for k in sets}
 
 
 def edited_copies(seed, n):
@@ -49,7 +50,7 @@ def test_components_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_CLASSES", block)
     rows = edited_copies(5, 150)
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == brute_components(rows)
     assert len(got) == len(rows)
 
 
@@ -57,5 +58,5 @@ def test_repeated_rows_null_keys_and_empty_table(spark):
     rows = [(3, "a b c d e f", 1), (3, "a b c d e f", 1), (None, "a b c d e f", 2), (None, "q r", 2), (5, None, 3)]
     df = spark.createDataFrame(rows, "doc_id long, text string, component long")
     got = Counter(tuple(r) for r in similar_documents(df).collect())
-    assert got == {(3, 2, 3): 2, (None, 2, 3): 1, (None, 1, None): 1, (5, 0, 5): 1}
+    assert got == {(3, 2, 3, 2): 2, (None, 2, 3, 2): 1, (None, 1, None, 0): 1, (5, 0, 5, 0): 1}
     assert similar_documents(df.limit(0)).count() == 0

@@ -1,8 +1,9 @@
 """Web archives (WARC): a writer that stores equal payloads once, and a reader that salvages damaged files.
 
-The writer is a plain text write: a record of UTF-8 content is a header, an
-empty line, the block and two line ends, so it works on every file system that
-Spark writes to. The reader takes whole files, compressed by record, by file or
+A record of UTF-8 content is a header, an empty line, the block and two line
+ends. The writer compresses each record as a gzip member of its own, so damage
+costs one record, and writes the members as lines of a text file, so it works on
+every file system that Spark writes to. The reader takes whole files, compressed by record, by file or
 not at all. Where a record or gzip member fails its checks, it searches for the
 next version line or member that passes them, goes on from there and reports
 the bytes in between as a gap.
@@ -10,6 +11,7 @@ the bytes in between as a gap.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -34,8 +36,22 @@ RECORD_COLUMNS = (
 )
 
 
+def _packed(record: bytes) -> bytes:
+    """The record as a gzip member without the last byte, which is zero and ends the line.
+
+    A member ends with the highest byte of its content's size. Where that isn't zero, an empty member follows.
+    """
+    data = gzip.compress(record, 6, mtime=0)
+    return (data + gzip.compress(b"", mtime=0) if data[-1] else data)[:-1]
+
+
+def _pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(r.as_buffer()) for r in batch.column(0)], pa.binary())], ["value"])
+
+
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write a record per row into a new folder of compressed archives.
+    """Write a record per row into a new folder of archives, each record compressed by itself.
 
     Of rows with equal payloads of 1000 bytes or more, the one with the largest
     key is stored as a response and the others as revisits of it; repeated rows
@@ -66,8 +82,11 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         field("Content-Length", F.octet_length(block).cast("string")),
         F.lit(LINE),
         block,
+        F.lit(LINE * 2),
     )
-    rows.select(record.alias("value")).write.option("lineSep", LINE * 2).option("compression", "gzip").option(
+    ship_package(pages.sparkSession)
+    members = rows.select(record.cast("binary").alias("value")).mapInArrow(_pack_records, "value binary")
+    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("compression", "none").option(
         "maxRecordsPerFile", RECORDS_PER_FILE
     ).text(path)
 

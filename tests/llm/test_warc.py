@@ -68,3 +68,19 @@ def test_any_damage_leaves_later_records(words):
         rows = list(salvage(data))
         assert all(r[4] in whole for r in rows) and sum(1 for r in rows if not r[2]) >= 3
         assert sum(r[1] - r[0] for r in rows) == len(data)
+
+
+def test_damage_in_a_written_archive_costs_one_record(spark, tmp_path):
+    r = random.Random(5)
+    # Made-up pages; the archive is damaged on purpose. One page is so large that its size fills all bytes of its field.
+    pages = [(n, f"u{n}", "".join(r.choices("abcdefgh ", k=3000))) for n in range(30)] + [(30, "u30", "x" * (17 << 20))]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "a"))
+    (file,) = (tmp_path / "a").glob("part-*")
+    data = bytearray(file.read_bytes())
+    assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 31
+    data[len(data) // 2 : len(data) // 2 + 4] = b"\x00\xff\x00\xff"
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "a.warc").write_bytes(data)
+    table = read_archives(spark, str(tmp_path / "damaged"), payloads=False)
+    assert table.filter("problem is null").select("record_id").distinct().count() == 30
+    assert table.filter("problem is not null").count() == 1

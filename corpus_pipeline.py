@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revsieve.llm.decontamination import without_leaks
 from revsieve.llm.jaccard_join import similar_documents
@@ -52,9 +53,11 @@ def good_by_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the first document of each group of near copies; rows that repeat its doc_id count as that document."""
-    copies = similar_documents(docs).filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near copies, whatever the rows' doc_id."""
+    row = "_".join(["row", *docs.columns])
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    copies = similar_documents(numbered, key=row).filter(F.col("component_id") != F.col(row)).select(row)
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from revsieve.llm.subword import TextModel, class_sample, fit_classifier
+from revsieve.llm.subword import class_sample, fit_classifier
 from revsieve.llm.words import Block, map_texts
 
 UNKNOWN = "und"
@@ -24,10 +27,10 @@ def _has_letter(block: Block) -> np.ndarray:
     return found
 
 
-def least_score(model: TextModel) -> float:
-    """Calibrated scores below this are rejected; it lies under nearly all scores of right answers set aside."""
-    right = model.checked[model.checked > 0.5]
-    return float(min(0.5, np.quantile(right, MAX_LOST))) if len(right) else 0.0
+def least_score(answers: DataFrame, language: str) -> float:
+    """Scores below this are rejected; nearly all right answers among the labelled texts reach it."""
+    right = answers.filter(F.col(language) == F.col("lang_pred"))
+    return right.agg(F.percentile_approx("score", MAX_LOST, 100_000)).first()[0] or 0.0
 
 
 def identify_language(
@@ -42,14 +45,13 @@ def identify_language(
     """The ``keep`` columns (the key unless named), ``lang_pred``, ``score`` and ``rejected`` for every row.
 
     ``examples`` gives labelled texts, of which about ``per_language`` each are
-    learned from. NULL texts and texts without a letter are ``und`` with score 0
+    learned from; the scores of all of them tell which answers are rejected. NULL texts and texts without a letter are ``und`` with score 0
     and rejected; so is every text if there are no examples. Repeated rows and
     rows with a NULL key are treated like any other.
     """
     model = fit_classifier(class_sample(examples, key, language, per_language), text, language, mark_repeats=False)
-    least = least_score(model) if model else 0.0
 
-    def predict(block: Block) -> list[np.ndarray | pa.Array]:
+    def predict(block: Block, least: float) -> list[np.ndarray | pa.Array]:
         known = _has_letter(block) if model else np.zeros(len(block), bool)
         chance = model.probabilities(block) if model else np.zeros((len(block), 1))
         names = np.array([*(model.classes if model else []), UNKNOWN], object)
@@ -57,5 +59,8 @@ def identify_language(
         score = np.where(known, chance.max(axis=1), 0.0)
         return [pa.array(names[best], pa.string()), score, ~known | (score < least)]
 
-    return map_texts(df, text, keep or [key], "lang_pred string, score double, rejected boolean", predict)
+    added = "lang_pred string, score double, rejected boolean"
+    labelled = examples.filter(F.col(language).isNotNull()).select(F.col(language).alias("label"), F.col(text).alias("text"))
+    least = least_score(map_texts(labelled, "text", ["label"], added, partial(predict, least=0.0)), "label") if model else 0.0
+    return map_texts(df, text, keep or [key], added, partial(predict, least=least))
 

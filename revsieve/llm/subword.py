@@ -78,8 +78,6 @@ class TextModel:
     bias: np.ndarray
     sharpness: float
     mark_repeats: bool
-    #: Scores of the right class on the texts set aside for calibration.
-    checked: np.ndarray
 
     def probabilities(self, block: Block) -> np.ndarray:
         """Calibrated class probabilities of each text; those of a text without words come from the bias alone."""
@@ -127,8 +125,7 @@ def train(
     choices = 2.0 ** np.arange(-3, 3.1, 0.25)
     loss = [-np.log(_softmax(raw * s)[np.arange(len(right)), right] + 1e-12).sum() for s in choices]
     sharpness = float(choices[int(np.argmin(loss))])
-    checked = _softmax(raw * sharpness)[np.arange(len(right)), right]
-    return TextModel(classes, table, bias, sharpness, mark_repeats, checked)
+    return TextModel(classes, table, bias, sharpness, mark_repeats)
 
 
 def bucket(key: str, parts: int) -> Column:

@@ -1,7 +1,7 @@
 import os
 import random
 
-from revsieve.llm.language_id import identify_language
+from revsieve.llm.language_id import identify_language, least_score
 from revsieve.llm.quality_classifier import score_quality
 from revsieve.llm.subword import bucket
 
@@ -41,3 +41,16 @@ def test_odd_rows_and_missing_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in score_quality(df, labels).collect()} == {0.5}
     assert score_quality(df.limit(0), labels).count() == 0
+
+
+def test_rejection_follows_the_scores_of_right_answers(spark):
+    r = random.Random(4)
+    # Made-up texts: two alphabets to learn, and a third one that must not pass as either.
+    make = lambda letters: " ".join("".join(r.choice(letters) for _ in range(5)) for _ in range(30))
+    rows = [(i, make("abcde") if i % 2 else make("vwxyz"), "ab" if i % 2 else "vz") for i in range(200)]
+    df = spark.createDataFrame([*rows, *((i, make("klmno"), None) for i in range(200, 220))], "doc_id long, text string, lang string")
+    got = identify_language(df, df).collect()
+    assert all(x.rejected for x in got if x.doc_id >= 200)
+    assert sum(x.rejected for x in got if x.doc_id < 200) <= 10
+    close = spark.range(2000).selectExpr("'a' label", "'a' lang_pred", "0.35 + id / 4000 score")
+    assert abs(least_score(close, "label") - 0.35) < 0.001

@@ -14,6 +14,7 @@ from revsieve.llm.language_model import score_texts
 from revsieve.llm.packing import pack_documents
 from revsieve.llm.quality_classifier import score_quality
 from revsieve.llm.quality_rules import judge_documents
+from revsieve.llm.slack_packing import fill_windows
 from revsieve.llm.subword import bucket
 from revsieve.llm.warc import archived_pages, write_archives
 from revsieve.sources.workspace import new_run_folder
@@ -74,3 +75,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     documents, held_out = _table(spark, tables, "documents"), bucket("doc_id", 5) == 0
     found = identify_language(documents, documents.filter(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang_pred"), "score", "rejected")
+
+
+def filled_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Place of each document's pieces in full training sequences of 1024 tokens, with a checksum of their ids."""
+    pieces = fill_windows(_table(spark, tables, "documents"), vocabulary_path("byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

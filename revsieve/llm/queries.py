@@ -15,7 +15,9 @@ from revsieve.llm.packing import pack_documents
 from revsieve.llm.quality_classifier import score_quality
 from revsieve.llm.quality_rules import judge_documents
 from revsieve.llm.slack_packing import fill_windows
+from revsieve.llm.storage import stored
 from revsieve.llm.subword import bucket
+from revsieve.llm.token_alignment import align_tokens, link_agreement
 from revsieve.llm.warc import archived_pages, write_archives
 from revsieve.sources.workspace import new_run_folder
 
@@ -83,3 +85,13 @@ def filled_sequences(spark: SparkSession, tables: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def aligned_vocabularies(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are among all documents."""
+    paths = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokens(_table(spark, tables, "documents"), *paths).withColumn("groups_sha256", groups).drop("groups")
+    numbers = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    found = link_agreement(stored(aligned, "aligned-tokens"), [*numbers, "groups_sha256"])
+    return found.select(*numbers, "n_best", "count_sum", "groups_sha256")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsieve.llm.collocations import mine_collocations
 from revsieve.llm.decontamination import contained_items
 from revsieve.llm.jaccard_join import similar_documents
 from revsieve.llm.language_id import identify_language
@@ -95,3 +96,8 @@ def aligned_vocabularies(spark: SparkSession, tables: str) -> DataFrame:
     numbers = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     found = link_agreement(stored(aligned, "aligned-tokens"), [*numbers, "groups_sha256"])
     return found.select(*numbers, "n_best", "count_sum", "groups_sha256")
+
+
+def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return mine_collocations(_table(spark, tables, "documents"))

@@ -193,6 +193,8 @@ def fill_windows(
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    # Stored, their size is known before the join, which then moves the pieces only if there are very many tasks.
+    offsets = stored(offsets, "earlier-pieces")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = plan_windows(counts, capacity)
     ranked = pieces.join(offsets, ["length", "task"]).select(

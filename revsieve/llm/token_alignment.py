@@ -7,7 +7,7 @@ can be exchanged. Inside a group two tokens are linked if their bytes overlap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
 
@@ -25,59 +25,94 @@ from revsieve.llm.workers import ship_package
 PAIR_BASE = 1 << 15
 #: So many of the most frequent id pairs go to every task; the others are joined.
 COMMON_PAIRS = 1 << 20
+#: Groups of ids that a task keeps for the next texts.
+GROUPS_KEPT = 1 << 18
 #: Tokens handled before a task passes rows on, and id pairs it counts before it does.
 TOKENS_AT_ONCE, PAIRS_AT_ONCE = 1 << 20, 1 << 22
 
 
-@cache
-def byte_tokenizer(path: str) -> tuple[Callable[[str], list[int]], list[bytes]]:
-    """Ids of a text after a space in a byte-level vocabulary, and the bytes of each id."""
-    encoding = byte_encoding(path)
-    spelled = [b""] * encoding.n_vocab
-    for piece in encoding.token_byte_values():
-        spelled[encoding.encode_single_token(piece)] = piece
-    return lambda text: encoding.encode_ordinary(" " + text), spelled
+def linked_ids(a: tuple[int, ...], b: tuple[int, ...], a_bytes: list[int], b_bytes: list[int]) -> list[int]:
+    """Id pairs of the tokens of one group whose bytes overlap; the lists hold the length of every id."""
+    links, i, j, a_end, b_end = [], 0, 0, a_bytes[a[0]], b_bytes[b[0]]
+    while True:
+        links.append(a[i] * PAIR_BASE + b[j])
+        # Of two linked tokens, the one that ends first has no further links; both end only with the group.
+        if a_end < b_end:
+            i += 1
+            a_end += a_bytes[a[i]]
+        elif b_end < a_end:
+            j += 1
+            b_end += b_bytes[b[j]]
+        else:
+            return links
+
+
+class Aligner:
+    """Encodes texts with a byte-level vocabulary and one of pieces, and aligns the ids.
+
+    Both put a space before the text. Groups met before are looked up.
+    """
+
+    def __init__(self, byte_vocabulary: str, piece_model: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.encoding = byte_encoding(byte_vocabulary)
+        self.a_bytes = [0] * self.encoding.n_vocab
+        for piece in self.encoding.token_byte_values():
+            self.a_bytes[self.encoding.encode_single_token(piece)] = len(piece)
+        self.model = SentencePieceProcessor(model_file=piece_model)
+        if self.model.vocab_size() > PAIR_BASE:
+            raise ValueError(f"{piece_model} has more than {PAIR_BASE} ids")
+        pieces = enumerate(map(self.model.id_to_piece, range(self.model.vocab_size())))
+        self.b_spelled = [
+            bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces
+        ]
+        self.b_bytes = list(map(len, self.b_spelled))
+        self.pairs: dict[int, str] = {}
+        self.groups: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, list[int]]] = {}
+
+    def _group(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
+        found = self.groups.get((a, b))
+        if found is None:
+            if len(self.groups) >= GROUPS_KEPT:
+                self.groups.clear()
+            found = f"{','.join(map(str, a))}|{','.join(map(str, b))}", linked_ids(a, b, self.a_bytes, self.b_bytes)
+            if len(a) + len(b) < 20:
+                self.groups[a, b] = found
+        return found
+
+    def align(self, text: str) -> tuple[int, int, list[str], np.ndarray]:
+        """Numbers of ids, the groups written ``a1,a2|b1``, and the id pairs of all links; nothing for a text that can't be spelled."""
+        a, b = self.encoding.encode_ordinary(" " + text), self.model.encode(text, num_threads=1)
+        # The byte-level vocabulary spells every text exactly.
+        if b"".join([self.b_spelled[i] for i in b]) != b" " + text.encode():
+            return 0, 0, [], np.empty(0, np.uint32)
+        a_at = dict(zip(accumulate([self.a_bytes[i] for i in a]), range(1, len(a) + 1)))
+        b_at = dict(zip(accumulate([self.b_bytes[i] for i in b]), range(1, len(b) + 1)))
+        common = sorted(a_at.keys() & b_at.keys())
+        a_cuts, b_cuts = [a_at[end] for end in common], [b_at[end] for end in common]
+        # Most groups are one id on each side: all are taken as such first, and the larger ones are put right.
+        links = [a[i - 1] * PAIR_BASE + b[j - 1] for i, j in zip(a_cuts, b_cuts)]
+        names = self.pairs
+        if new := set(links).difference(names):
+            if len(names) >= GROUPS_KEPT:
+                names = self.pairs = {}
+                new = set(links)
+            names.update({pair: f"{pair // PAIR_BASE}|{pair % PAIR_BASE}" for pair in new})
+        groups, more = [names[pair] for pair in links], []
+        larger = np.flatnonzero((np.diff(a_cuts, prepend=0) > 1) | (np.diff(b_cuts, prepend=0) > 1)).tolist()
+        a_cuts.append(0)
+        b_cuts.append(0)
+        for g in larger:
+            groups[g], inner = self._group(tuple(a[a_cuts[g - 1] : a_cuts[g]]), tuple(b[b_cuts[g - 1] : b_cuts[g]]))
+            more += inner
+        return len(a), len(b), groups, np.concatenate((np.delete(np.array(links, np.uint32), larger), np.array(more, np.uint32)))
 
 
 @cache
-def piece_tokenizer(path: str) -> tuple[Callable[[str], list[int]], list[bytes]]:
-    """Ids of a text in a vocabulary of pieces that puts a space before it, and the bytes of each id."""
-    from sentencepiece import SentencePieceProcessor
-
-    model = SentencePieceProcessor(model_file=path)
-    if model.vocab_size() > PAIR_BASE:
-        raise ValueError(f"{path} has more than {PAIR_BASE} ids")
-    spelled = [
-        bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
-        for i, piece in enumerate(map(model.id_to_piece, range(model.vocab_size())))
-    ]
-    return lambda text: model.encode(text, num_threads=1), spelled
-
-
-def ends_of(ids: list[int], spelled: list[bytes]) -> list[int]:
-    """Byte offset at which each token ends."""
-    return list(accumulate([len(spelled[i]) for i in ids]))
-
-
-def align(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[list[str], list[int]]:
-    """Groups of ids that spell the same bytes, written ``a1,a2|b1``, and the id pairs of all links."""
-    a_at, b_at = dict(zip(a_ends, range(1, len(a) + 1))), dict(zip(b_ends, range(1, len(b) + 1)))
-    groups, links = [], []
-    i = j = 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        next_i, next_j = a_at[end], b_at[end]
-        if next_i - i == 1 == next_j - j:
-            groups.append(f"{a[i]}|{b[j]}")
-            links.append(a[i] * PAIR_BASE + b[j])
-        else:
-            groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
-            while i < next_i and j < next_j:
-                links.append(a[i] * PAIR_BASE + b[j])
-                # Of two linked tokens, the one that ends first has no further links; both end only with the group.
-                a_end, b_end = a_ends[i], b_ends[j]
-                i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-        i, j = next_i, next_j
-    return groups, links
+def aligner(byte_vocabulary: str, piece_model: str) -> Aligner:
+    """This process's aligner for two vocabulary files."""
+    return Aligner(byte_vocabulary, piece_model)
 
 
 ALIGNED = (
@@ -98,22 +133,20 @@ def align_tokens(df: DataFrame, byte_vocabulary: str, piece_model: str, text: st
     ship_package(df.sparkSession)
     source = df.select(F.col(key), F.col(text))
     schema = StructType([source.schema[0]] + StructType.fromDDL(ALIGNED).fields)
-    nothing = (0, 0, 0, 0, "", b"", b"")
 
-    def row_of(value: str) -> tuple:
-        (encode_a, spelled_a), (encode_b, spelled_b) = byte_tokenizer(byte_vocabulary), piece_tokenizer(piece_model)
-        a, b, whole = encode_a(value), encode_b(value), b" " + value.encode()
-        if b"".join([spelled_a[i] for i in a]) != whole or b"".join([spelled_b[i] for i in b]) != whole:
-            return nothing
-        groups, links = align(a, b, ends_of(a, spelled_a), ends_of(b, spelled_b))
-        pairs, times = np.unique(np.array(links, "<u4"), return_counts=True)
-        return len(a), len(b), len(groups), len(links), ";".join(groups), pairs.tobytes(), times.astype("<u4").tobytes()
+    def row_of(text: str | None) -> tuple:
+        if not text:
+            return 0, 0, 0, 0, "", b"", b""
+        n_a, n_b, groups, links = aligner(byte_vocabulary, piece_model).align(text)
+        pairs, times = np.unique(links, return_counts=True)
+        columns = pairs.astype("<u4").tobytes(), times.astype("<u4").tobytes()
+        return n_a, n_b, len(groups), len(links), ";".join(groups), *columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, first, held = [], 0, 0
             for i, value in enumerate(batch.column(1), 1):
-                rows.append(row_of(value.as_py()) if value.as_py() else nothing)
+                rows.append(row_of(value.as_py()))
                 held += rows[-1][0]
                 if held > TOKENS_AT_ONCE or i == len(batch):
                     made = [pa.array(x, kind) for x, kind in zip(zip(*rows), [pa.int64()] * 4 + [pa.string()] + [pa.binary()] * 2)]

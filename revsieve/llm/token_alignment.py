@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,8 @@ GROUPS_KEPT = 1 << 18
 TOKENS_AT_ONCE, PAIRS_AT_ONCE = 1 << 20, 1 << 22
 
 
-def linked_ids(a: tuple[int, ...], b: tuple[int, ...], a_bytes: list[int], b_bytes: list[int]) -> list[int]:
-    """Id pairs of the tokens of one group whose bytes overlap; the lists hold the length of every id."""
+def linked_ids(a: tuple[int, ...], b: tuple[int, ...], a_bytes: np.ndarray, b_bytes: np.ndarray) -> list[int]:
+    """Id pairs of the tokens of one group whose bytes overlap; the arrays hold the length of every id."""
     links, i, j, a_end, b_end = [], 0, 0, a_bytes[a[0]], b_bytes[b[0]]
     while True:
         links.append(a[i] * PAIR_BASE + b[j])
@@ -57,7 +56,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
 
         self.encoding = byte_encoding(byte_vocabulary)
-        self.a_bytes = [0] * self.encoding.n_vocab
+        self.a_bytes = np.zeros(self.encoding.n_vocab, np.int64)
         for piece in self.encoding.token_byte_values():
             self.a_bytes[self.encoding.encode_single_token(piece)] = len(piece)
         self.model = SentencePieceProcessor(model_file=piece_model)
@@ -67,7 +66,7 @@ class Aligner:
         self.b_spelled = [
             bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces
         ]
-        self.b_bytes = list(map(len, self.b_spelled))
+        self.b_bytes = np.array(list(map(len, self.b_spelled)))
         self.pairs: dict[int, str] = {}
         self.groups: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, list[int]]] = {}
 
@@ -83,30 +82,30 @@ class Aligner:
 
     def align(self, text: str) -> tuple[int, int, list[str], np.ndarray]:
         """Numbers of ids, the groups written ``a1,a2|b1``, and the id pairs of all links; nothing for a text that can't be spelled."""
-        a, b = self.encoding.encode_ordinary(" " + text), self.model.encode(text, num_threads=1)
+        a = self.encoding.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
+        b_ids = self.model.encode(text, num_threads=1)
+        b = np.array(b_ids, np.int64)
         # The byte-level vocabulary spells every text exactly.
-        if b"".join([self.b_spelled[i] for i in b]) != b" " + text.encode():
+        if b"".join([self.b_spelled[i] for i in b_ids]) != b" " + text.encode():
             return 0, 0, [], np.empty(0, np.uint32)
-        a_at = dict(zip(accumulate([self.a_bytes[i] for i in a]), range(1, len(a) + 1)))
-        b_at = dict(zip(accumulate([self.b_bytes[i] for i in b]), range(1, len(b) + 1)))
+        a_at = dict(zip(np.cumsum(self.a_bytes[a]).tolist(), range(1, len(a) + 1)))
+        b_at = dict(zip(np.cumsum(self.b_bytes[b]).tolist(), range(1, len(b) + 1)))
         common = sorted(a_at.keys() & b_at.keys())
-        a_cuts, b_cuts = [a_at[end] for end in common], [b_at[end] for end in common]
+        a_cuts, b_cuts = (np.array([0, *map(at.__getitem__, common)]) for at in (a_at, b_at))
         # Most groups are one id on each side: all are taken as such first, and the larger ones are put right.
-        links = [a[i - 1] * PAIR_BASE + b[j - 1] for i, j in zip(a_cuts, b_cuts)]
-        names = self.pairs
-        if new := set(links).difference(names):
-            if len(names) >= GROUPS_KEPT:
-                names = self.pairs = {}
-                new = set(links)
-            names.update({pair: f"{pair // PAIR_BASE}|{pair % PAIR_BASE}" for pair in new})
-        groups, more = [names[pair] for pair in links], []
-        larger = np.flatnonzero((np.diff(a_cuts, prepend=0) > 1) | (np.diff(b_cuts, prepend=0) > 1)).tolist()
-        a_cuts.append(0)
-        b_cuts.append(0)
-        for g in larger:
-            groups[g], inner = self._group(tuple(a[a_cuts[g - 1] : a_cuts[g]]), tuple(b[b_cuts[g - 1] : b_cuts[g]]))
+        links = a[a_cuts[1:] - 1] * PAIR_BASE + b[b_cuts[1:] - 1]
+        listed = links.tolist()
+        if len(self.pairs) > GROUPS_KEPT:
+            self.pairs.clear()
+        self.pairs.update({pair: f"{pair // PAIR_BASE}|{pair % PAIR_BASE}" for pair in set(listed).difference(self.pairs)})
+        groups, more = list(map(self.pairs.__getitem__, listed)), []
+        larger = np.flatnonzero((np.diff(a_cuts) > 1) | (np.diff(b_cuts) > 1))
+        edges = (cuts[larger + last].tolist() for cuts in (a_cuts, b_cuts) for last in (0, 1))
+        a_ids = a.tolist()
+        for g, i, next_i, j, next_j in zip(larger.tolist(), *edges):
+            groups[g], inner = self._group(tuple(a_ids[i:next_i]), tuple(b_ids[j:next_j]))
             more += inner
-        return len(a), len(b), groups, np.concatenate((np.delete(np.array(links, np.uint32), larger), np.array(more, np.uint32)))
+        return len(a), len(b), groups, np.concatenate((np.delete(links, larger), np.array(more, np.int64))).astype(np.uint32)
 
 
 @cache

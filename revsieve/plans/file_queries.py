@@ -103,10 +103,11 @@ def training_pairs_job(spark: SparkSession, tables_dir: str, single_file: bool =
     rows = ingest.ingest_latest_export(
         spark, landing_files(spark, tables_dir), review_exports(spark, tables_dir), z.log, z.raw
     )
-    return _write_pairs(spark, rows, f"{z.output}/training_dataset.csv", single_file)
+    return write_pairs(spark, rows, f"{z.output}/training_dataset.csv", single_file)
 
 
-def _write_pairs(spark: SparkSession, rows: DataFrame, path: str, single_file: bool) -> DataFrame:
+def write_pairs(spark: SparkSession, rows: DataFrame, path: str, single_file: bool) -> DataFrame:
+    """Clean export rows the basic way, replace the text-and-label pairs at ``path`` and read them back."""
     pairs = label_sentiment_script(pipelines.clean_basic(rows)).select("review_content", "sentiment")
     csv_files.write_csv_dataset(pairs, path, single_file=single_file)
     return csv_files.read_csv_dataset(spark, path, TRAINING_PAIR_SCHEMA)
@@ -118,12 +119,12 @@ def _labelled_schema(columns: list[str]) -> StructType:
     )
 
 
-def _check_header(file: Row) -> None:
+def check_header(file: Row) -> None:
     """Fail with the names of the required columns that a file's header lacks."""
     pipelines.check_required_columns(csv_files.parse_header(file["header_line"] or ""))
 
 
-def _write_labelled(spark: SparkSession, rows: DataFrame, path: str, single_file: bool) -> DataFrame:
+def write_labelled(spark: SparkSession, rows: DataFrame, path: str, single_file: bool) -> DataFrame:
     """Clean and label export rows, replace the dataset at ``path`` and read it back."""
     labelled = pipelines.label_full(pipelines.clean_full(rows.select(*PAYLOAD_COLUMNS)))
     csv_files.write_csv_dataset(labelled, path, single_file=single_file)
@@ -139,56 +140,9 @@ def labelled_reviews_job(spark: SparkSession, tables_dir: str, single_file: bool
     """
     z = _zones(spark, tables_dir, "labelled-reviews")
     rows = ingest.ingest_latest_export(
-        spark, landing_files(spark, tables_dir), review_exports(spark, tables_dir), z.log, z.raw, check=_check_header
+        spark, landing_files(spark, tables_dir), review_exports(spark, tables_dir), z.log, z.raw, check=check_header
     )
-    return _write_labelled(spark, rows, f"{z.output}/training_dataset", single_file)
-
-
-def _ingest_folder(spark: SparkSession, landing_dir: str, raw_dir: str, log_dir: str, check: bool) -> DataFrame:
-    """Promote the newest file of a landing folder that no earlier run took."""
-    ingest.init_ingest_log(spark, log_dir)
-    taken = ingest.read_ingest_log(spark, log_dir).select("file_name", "modified_at")
-    listing = landing.list_landing_folder(spark, landing_dir).join(taken, ["file_name", "modified_at"], "left_anti")
-    newest = landing.eligible_files(listing).orderBy(*landing.newest_first()).head()
-    if newest is None:
-        raise FileNotFoundError(f"no export file left to ingest in {landing_dir}")
-    first_line = spark.read.text(newest["file_path"]).head()
-    file = Row(**newest.asDict(), header_line=first_line and first_line[0])
-    if check:
-        try:
-            _check_header(file)
-        except ValueError:
-            ingest.log_failed_run(spark, log_dir, file)
-            raise
-    exports = csv_files.read_export_files(spark, spark.createDataFrame(
-        [(file["file_path"], file["header_line"] or "")], "file_path string, header_line string"
-    ))
-    exports = exports.withColumn("export_file", F.lit(file["file_path"]))
-    return ingest.ingest_latest_export(spark, listing, exports, log_dir, raw_dir)
-
-
-def label_landing_folder(
-    spark: SparkSession, landing_dir: str, raw_dir: str, log_dir: str, output_dir: str, single_file: bool = False
-) -> DataFrame:
-    """The flagship on a folder of CSV files.
-
-    Takes the newest file that no earlier run took and replaces
-    ``<output_dir>/training_dataset``. The log is kept between runs, so calling it
-    again goes on with the next file; the landing folder is only read. Raises
-    ``FileNotFoundError`` when no file is left, and an error naming the columns
-    when the file's header lacks required ones: that run is logged as failed, the
-    file isn't taken again and the earlier output stays.
-    """
-    rows = _ingest_folder(spark, landing_dir, raw_dir, log_dir, check=True)
-    return _write_labelled(spark, rows, f"{output_dir}/training_dataset", single_file)
-
-
-def training_pairs_from_folder(
-    spark: SparkSession, landing_dir: str, raw_dir: str, log_dir: str, output_dir: str, single_file: bool = True
-) -> DataFrame:
-    """Text-and-label pairs of the newest file of a folder that no earlier run took."""
-    rows = _ingest_folder(spark, landing_dir, raw_dir, log_dir, check=False)
-    return _write_pairs(spark, rows, f"{output_dir}/training_dataset.csv", single_file)
+    return write_labelled(spark, rows, f"{z.output}/training_dataset", single_file)
 
 
 EXPORT_ROW_SCHEMA = StructType(

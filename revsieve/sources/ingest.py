@@ -30,6 +30,7 @@ LOG_SCHEMA = StructType(
         StructField("finished_at", TimestampType(), True),
         StructField("status", StringType(), True),
         StructField("rows_written", LongType(), True),
+        StructField("error", StringType(), True),
     ]
 )
 
@@ -49,16 +50,16 @@ def init_ingest_log(spark: SparkSession, log_path: str, history: DataFrame | Non
     """Create the ingest log at ``log_path`` (optionally from an existing log) unless it exists."""
     if _path_exists(spark, log_path):
         return
-    rows = history if history is not None else spark.createDataFrame([], LOG_SCHEMA)
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]).write.mode("append").parquet(log_path)
+    _append_runs(log_path, history if history is not None else spark.createDataFrame([], LOG_SCHEMA))
 
 
 def read_ingest_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
-def _append_runs(spark: SparkSession, log_path: str, runs: DataFrame) -> None:
-    runs.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]).write.mode("append").parquet(log_path)
+def _append_runs(log_path: str, runs: DataFrame) -> None:
+    value = lambda f: F.col(f.name) if f.name in runs.columns else F.lit(None)
+    runs.select(*[value(f).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields]).write.mode("append").parquet(log_path)
 
 
 def _next_run_id(log: DataFrame) -> int:
@@ -109,24 +110,66 @@ def ingest_latest_export(
     f = chosen[0]
     if check:
         check(f)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    _write_raw(rows_of_file(exports, f["file_path"]), raw_path)
-    loaded = rows_of_file(read_raw_zone(spark, raw_path, raw_zone_schema(exports)), f["file_path"])
-    n = loaded.count()
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run = spark.createDataFrame(
-        [(_next_run_id(log), f["file_name"], f["modified_at"], started, finished, landing.SUCCEEDED, n)], LOG_SCHEMA
-    )
-    _append_runs(spark, log_path, run)
+    started = _now()
+    loaded = promote_file(spark, exports, f["file_path"], raw_path)
+    run = (_next_run_id(log), f["file_name"], f["modified_at"], started, _now(), landing.SUCCEEDED, loaded.count(), None)
+    _append_runs(log_path, spark.createDataFrame([run], LOG_SCHEMA))
     return loaded
 
 
-def log_failed_run(spark: SparkSession, log_path: str, file: Row) -> None:
-    """Record that a run took a file and failed for good."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run_id = _next_run_id(read_ingest_log(spark, log_path))
-    run = (run_id, file["file_name"], file["modified_at"], now, now, "FAILED", None)
-    _append_runs(spark, log_path, spark.createDataFrame([run], LOG_SCHEMA))
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def promote_file(spark: SparkSession, exports: DataFrame, file_path: str, raw_path: str) -> DataFrame:
+    """Store one file's rows in the raw zone, replacing what it holds of that file, and read them back."""
+    _write_raw(rows_of_file(exports, file_path), raw_path)
+    return rows_of_file(read_raw_zone(spark, raw_path, raw_zone_schema(exports)), file_path)
+
+
+class LoggedRun:
+    """A run that is logged when it takes a file, and again when it ends.
+
+    A run that stops in between, whatever the reason, leaves only its first
+    entry, so the file counts as not yet done.
+    """
+
+    def __init__(self, spark: SparkSession, log_path: str, file: Row):
+        self.spark, self.log_path, self.file = spark, log_path, file
+        self.run_id, self.started = _next_run_id(read_ingest_log(spark, log_path)), _now()
+        self._log(None, None, None, None)
+
+    def _log(self, finished: dt.datetime | None, status: str | None, rows: int | None, error: str | None) -> None:
+        entry = (self.run_id, self.file["file_name"], self.file["modified_at"], self.started, finished, status, rows, error)
+        _append_runs(self.log_path, self.spark.createDataFrame([entry], LOG_SCHEMA))
+
+    def succeeded(self, rows: int) -> None:
+        self._log(_now(), landing.SUCCEEDED, rows, None)
+
+    def rejected(self, error: Exception) -> None:
+        """The file itself is at fault: no later run takes it."""
+        self._log(_now(), landing.FAILED, None, str(error))
+
+    def stopped(self, error: BaseException) -> None:
+        """The run failed before its end: a later run takes the file again."""
+        self._log(None, landing.FAILED, None, f"{type(error).__name__}: {error}")
+
+
+def run_entries(log: DataFrame) -> DataFrame:
+    """One row per run of a log: its last entry."""
+    last = F.max_by(F.struct(*[f.name for f in LOG_SCHEMA.fields]), F.struct(F.col("finished_at").isNotNull(), F.col("status").isNotNull()))
+    return log.groupBy("run_id").agg(last.alias("run")).select("run.*")
+
+
+def settled_files(log: DataFrame, attempts: int) -> DataFrame:
+    """Files (name and time) that a run finished or rejected, or that so many runs failed on."""
+    return (
+        run_entries(log)
+        .groupBy("file_name", "modified_at")
+        .agg(F.bool_or(F.col("finished_at").isNotNull()).alias("done"), F.count_if(F.col("finished_at").isNull()).alias("failed"))
+        .where(F.col("done") | (F.col("failed") >= attempts))
+        .select("file_name", "modified_at")
+    )
 
 
 def drain_landing_backlog(
@@ -151,7 +194,7 @@ def drain_landing_backlog(
     pending = pending.select("load_round", "file_path", "file_name", "modified_at").checkpoint(eager=True)
     if not pending.take(1):
         return spark.createDataFrame([], "file_path string, load_round int, rows_loaded bigint")
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = _now()
     rows = rows_of_files(exports, pending)
     _write_raw(rows, raw_path)
     raw = read_raw_zone(spark, raw_path, raw_zone_schema(exports))
@@ -162,10 +205,9 @@ def drain_landing_backlog(
         .select("file_path", "file_name", "modified_at", "load_round", F.coalesce("n", F.lit(0)).cast("long").alias("rows_loaded"))
         .checkpoint(eager=True)
     )
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    finished = _now()
     first_id = _next_run_id(log)
     _append_runs(
-        spark,
         log_path,
         result.select(
             (F.lit(first_id - 1) + F.col("load_round")).alias("run_id"),

@@ -61,7 +61,8 @@ def latest_export_file(listing: DataFrame, pattern: str = "*.csv") -> DataFrame:
 
 
 def header_names(header_line: Column) -> Column:
-    return F.transform(F.split(header_line, ","), lambda x: F.trim(x))
+    """Column names of a header line, without outer spaces and quotes."""
+    return F.transform(F.split(header_line, ","), lambda x: F.btrim(F.trim(x), F.lit('"')))
 
 
 def missing_required(header_line: Column, required: list[str] = REQUIRED_COLUMNS) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revsieve.plans import file_queries as FQ
+from revsieve.plans import folder_runs
 from revsieve.plans import pipeline_queries as PQ
 from revsieve.sources import csv_files, ingest, landing
 from revsieve.sources.tables import ingest_log, landing_files, review_exports
@@ -117,16 +118,93 @@ def test_folder_runs_take_one_file_after_the_other(spark, sf001, tmp_path):
     (tmp_path / "land +%é x" / "bad.csv").write_text("user_id,Rating,rating,rating\n")
     os.utime(tmp_path / "land +%é x" / "bad.csv", (2e9, 2e9))
     with pytest.raises(ValueError, match="review_content"):
-        FQ.label_landing_folder(spark, *folders)
+        folder_runs.label_landing_folder(spark, *folders)
     assert not os.path.exists(folders[3])
     for export_file in valid:
-        assert _stored(FQ.label_landing_folder(spark, *folders)) == _labelled_brute(_rows_pdf(spark, sf001, export_file))
+        assert _stored(folder_runs.label_landing_folder(spark, *folders)) == _labelled_brute(_rows_pdf(spark, sf001, export_file))
     with pytest.raises(FileNotFoundError):
-        FQ.label_landing_folder(spark, *folders)
-    pairs = FQ.training_pairs_from_folder(spark, folders[0], *[str(tmp_path / n) for n in ("raw2", "log2", "out2")])
+        folder_runs.label_landing_folder(spark, *folders)
+    pairs = folder_runs.training_pairs_from_folder(spark, folders[0], *[str(tmp_path / n) for n in ("raw2", "log2", "out2")])
     assert pairs.count() == 0
 
 
+def _land(spark, exports, export_file, folder, name, time):
+    """Write one file's rows from the tables as a CSV file of a landing folder."""
+    rows = exports.where(F.col("export_file") == export_file).orderBy("row_in_file").select(*brute.PAYLOAD)
+    part_dir = folder.parent / f"part-{name}"
+    csv_files.write_csv_dataset(rows, str(part_dir), single_file=True)
+    (part,) = part_dir.glob("part-*.csv")
+    shutil.copy(part, folder / name)
+    os.utime(folder / name, (time, time))
+
+
+@pytest.mark.parametrize("job", ["labelled", "pairs"])
+def test_failed_write_loses_neither_output_nor_file(spark, sf001, tmp_path, monkeypatch, job):
+    land = tmp_path / "land"
+    land.mkdir()
+    exports = review_exports(spark, sf001)
+    older, newer = [r.export_file for r in exports.where("rating is not null").select("export_file").distinct().limit(2).collect()]
+    folders = [str(land), *[str(tmp_path / name) for name in ("raw", "log", "out")]]
+    run = folder_runs.label_landing_folder if job == "labelled" else folder_runs.training_pairs_from_folder
+
+    def expected(export_file):
+        pdf = _rows_pdf(spark, sf001, export_file)
+        if job == "labelled":
+            return _labelled_brute(pdf)
+        pairs = [{"review_content": r["review_content"], "sentiment": brute.script_label(r["rating"])} for r in brute.clean_basic(pdf.to_dict("records"))]
+        return Counter(tuple(sorted(pair.items())) for pair in pairs)
+
+    _land(spark, exports, older, land, "older.csv", 1e9)
+    first = run(spark, *folders)
+    assert _stored(first) == expected(older)
+    _land(spark, exports, newer, land, "newer.csv", 2e9)
+    fail = F.udf(lambda _: 1 // 0, "string")
+    name = "write_labelled" if job == "labelled" else "write_pairs"
+    write = getattr(folder_runs, name)
+    monkeypatch.setattr(folder_runs, name, lambda spark, rows, *rest: write(spark, rows.withColumn("user_id", fail("user_id")).withColumn("review_content", fail("user_id")), *rest))
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        run(spark, *folders)
+    monkeypatch.undo()
+    assert _stored(first) == expected(older)
+    assert _stored(run(spark, *folders)) == expected(newer)
+    with pytest.raises(FileNotFoundError):
+        run(spark, *folders)
+    runs = ingest.run_entries(ingest.read_ingest_log(spark, folders[2])).orderBy("run_id").collect()
+    assert [(r.file_name, r.status, r.finished_at is None) for r in runs] == [
+        ("older.csv", "SUCCEEDED", False), ("newer.csv", "FAILED", True), ("newer.csv", "SUCCEEDED", False)
+    ]
+    assert "ZeroDivisionError" in runs[1].error
+
+
+def test_a_file_that_always_fails_is_given_up(spark, tmp_path, monkeypatch):
+    (tmp_path / "land").mkdir()
+    (tmp_path / "land" / "a.csv").write_text("rating\n4\n")
+    folders = [str(tmp_path / name) for name in ("land", "raw", "log", "out")]
+
+    def broken(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(folder_runs, "write_pairs", broken)
+    for _ in range(2):
+        with pytest.raises(OSError, match="no space left"):
+            folder_runs.training_pairs_from_folder(spark, *folders, attempts=2)
+    with pytest.raises(FileNotFoundError):
+        folder_runs.training_pairs_from_folder(spark, *folders, attempts=2)
+
+
+def test_quoted_header_names_and_positions_without_a_sort(spark, tmp_path):
+    # Made-up files; the second one has quoted names, one with a comma, and a quoted line break.
+    (tmp_path / "a.csv").write_text("rating,user_id\n1,A\n2,B\n")
+    (tmp_path / "b.csv").write_text('"rating", "x,y" ,"user_id"\n3,-,"C\nc"\n4,-,D\n5,-,E\n')
+    headers = {name: (tmp_path / name).read_text().split("\n")[0] for name in ("a.csv", "b.csv")}
+    files = spark.createDataFrame([(str(tmp_path / n), h) for n, h in headers.items()], "file_path string, header_line string")
+    rows = csv_files.read_export_files(spark, files, relative_to=str(tmp_path))
+    assert sorted((r.export_file, r.row_in_file, r.rating, r.user_id) for r in rows.collect()) == [
+        ("a.csv", 1, "1", "A"), ("a.csv", 2, "2", "B"), ("b.csv", 1, "3", "C\nc"), ("b.csv", 2, "4", "D"), ("b.csv", 3, "5", "E")
+    ]
+    assert "Window" not in rows._jdf.queryExecution().toString()
+
+
 def test_headers_may_repeat_names_in_other_cases(spark, tmp_path):
     (tmp_path / "a b").mkdir()
     path = tmp_path / "a b" / "c+d é.csv"

@@ -12,19 +12,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_tokens(
-    c: Column | str, sep: str = ",", literal: bool = False, trim: bool = True, drop_empty: bool = True
-) -> Column:
-    """The items packed into one cell, in their order; a NULL cell is read as an empty one.
+def packed_parts(cell: Column | str, separator: str = ",") -> Column:
+    """What stands between the matches of a separator pattern, unchanged; one empty part for an empty or NULL cell."""
+    return F.split(F.ifnull(_col(cell), F.lit("")), separator)
 
-    ``sep`` is a regular expression, or the text itself when ``literal``.
-    Trimming takes spaces only, so other white space stays part of an item.
-    """
-    items = F.split(F.coalesce(_col(c), F.lit("")), rf"\Q{sep}\E" if literal else sep)
-    if trim:
-        items = F.transform(items, lambda item: F.trim(item))
-    return F.array_remove(items, "") if drop_empty else items
 
+def packed_names(cell: Column | str, separator: str = ",") -> Column:
+    """The names listed in a cell, without the spaces around them; nothing for an empty or NULL cell.
+
+    Spaces around names count as separators of their own, so they never reach a
+    name: those in front of one follow the last match, those behind one come
+    before a separator or the end.
+    """
+    wide = rf"\G(?: *(?:{separator})| +)|(?<! )(?: *(?:{separator})| +\z)"
+    return F.array_remove(packed_parts(cell, wide), "")
 
 
 def words(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revsieve.functions.rating import parse_rating, sentiment, sentiment_script
 from revsieve.functions.text import WHITESPACE_CLASS, count_non_ascii, digest, has_markup, is_blank, strip_non_ascii
-from revsieve.functions.tokens import split_tokens, suspicious_whitespace
+from revsieve.functions.tokens import packed_names, suspicious_whitespace
 from revsieve.operators.filters import format_rule_checks
 from revsieve.schema import PACKED_COLUMNS
 
@@ -26,7 +26,7 @@ def _unpivot(df: DataFrame, keep: list[str], structs: list[Column]) -> DataFrame
 
 def packed_lengths(columns: list[str] = PACKED_COLUMNS) -> dict[str, Column]:
     """Item count of each packed list (split on ',', trimmed, empties dropped)."""
-    return {c: F.size(split_tokens(c)) for c in columns}
+    return {c: F.size(packed_names(c)) for c in columns}
 
 
 def is_misaligned(columns: list[str] = PACKED_COLUMNS) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revsieve.functions.tokens import split_tokens
+from revsieve.functions.tokens import packed_names
 
 MODES = ("longest", "shortest", "strict")
 
@@ -27,9 +29,10 @@ def zip_explode(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
-    patterns, plain = sep or {}, literal or {}
+    given, plain = sep or {}, literal or {}
+    separators = {c: re.escape(given[c]) if plain.get(c) and c in given else given.get(c, ",") for c in columns}
     others = [c for c in df.columns if c not in columns] if keep_other_cols else []
-    lists = [split_tokens(c, patterns.get(c, ","), literal=plain.get(c, False)).alias(c) for c in columns]
+    lists = [packed_names(c, separators[c]).alias(c) for c in columns]
     packed = df.select(*others, F.struct(*lists).alias("__lists"))
 
     each = [F.col("__lists")[c] for c in columns]

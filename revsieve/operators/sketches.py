@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revsieve.functions.rating import parse_rating
-from revsieve.functions.tokens import split_tokens, top_category
+from revsieve.functions.tokens import packed_names, top_category
 
 
 def approx_distinct_reviewers(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reviewer ids per top-level category (HyperLogLog++)."""
-    ids = df.select(top_category("category").alias("top_category"), F.explode_outer(split_tokens("user_id")).alias("uid"))
+    ids = df.select(top_category("category").alias("top_category"), F.explode_outer(packed_names("user_id")).alias("uid"))
     return ids.groupBy("top_category").agg(F.approx_count_distinct("uid", rsd).alias("reviewers"))
 
 

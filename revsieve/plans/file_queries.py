@@ -21,7 +21,6 @@ from revsieve.schema import PAYLOAD_COLUMNS
 from revsieve.sources import csv_files, ingest, landing
 from revsieve.sources.tables import ingest_log, landing_files, review_exports
 from revsieve.sources.workspace import new_run_folder
-from revsieve.streaming.file_arrival import merge_curated, read_curated_table
 
 
 class Zones:
@@ -213,10 +212,3 @@ def labelled_reviews_backfill_job(spark: SparkSession, tables_dir: str) -> DataF
     schema = _labelled_schema(pipelines.LABELLED_COLUMNS).add("export_file", StringType())
     back = csv_files.read_csv_dataset(spark, out, schema)
     return back.select(*PQ.LABELLED_BY_FILE_COLUMNS)
-
-
-def upsert_curated_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every valid file into a stored curated table and return its rows, one per review id."""
-    curated = f"{new_run_folder(spark, 'curated')}/versions"
-    merge_curated(PQ.labelled_by_file(spark, tables_dir), curated)
-    return read_curated_table(spark, curated)

@@ -300,7 +300,7 @@ TRAINING_COLUMNS_SQL = f"SELECT review_content, {_SCRIPT_LABEL_SQL} AS sentiment
 
 def split_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewer names of each row as a list (spaces trimmed, empty names dropped)."""
-    return review_exports(spark, tables_dir).select(*KEY, K.split_tokens("user_name").alias("tokens"))
+    return review_exports(spark, tables_dir).select(*KEY, K.packed_names("user_name").alias("tokens"))
 
 
 NAME_TOKENS_SQL = """

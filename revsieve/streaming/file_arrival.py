@@ -13,16 +13,17 @@ Each micro-batch (at most ``maxFilesPerTrigger`` files) runs as one
 distributed job; the per-file stages group by ``export_file``, so every file
 is still cleaned, de-duplicated and reported alone.  Progress is
 checkpointed, so a restart resumes after the last committed file.  Every
-per-file result lands in its own partition folder, written with dynamic
-partition overwrite, so a replayed micro-batch replaces what it wrote
-instead of duplicating it.
-Late-landing files keep an old modification time; ``maxFileAge`` is set wide
-so the source does not ignore them.
+per-file result lands in its own partition folder, which is replaced as a
+whole, so a replayed micro-batch replaces what it wrote, also by nothing if a
+file no longer gives any rows.
+Late-landing files keep an old modification time; the source forgets, and
+ignores, files that are older than the newest one by more than ``max_file_age``.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,24 +32,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
-from revsieve.operators.curate import CURATED_COLUMNS, file_versions, newest_versions
 from revsieve.operators.profiles import quality_counts
 from revsieve.plans import pipelines
 from revsieve.schema import PAYLOAD_COLUMNS, REQUIRED_COLUMNS
 from revsieve.sources import csv_files
+from revsieve.sources.curated_table import CuratedTable
+from revsieve.sources.folders import replace_partitions
 from revsieve.sources.landing import glob_to_regex
 from revsieve.sources.csv_files import parse_header
 
 SKIP_SCHEMA = "export_file string, reason string, missing array<string>"
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+def landing_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64, max_file_age: str = "36500d"
+) -> DataFrame:
     """New files of the landing folder, oldest modification first, a bounded number per trigger."""
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "false")
         .load(landing_dir)
         .select("path", "modificationTime", "length")
@@ -61,22 +65,16 @@ def _relative(path: str, relative_to: str) -> str:
     return p[len(tail) + 1 :] if p.startswith(tail + "/") else path
 
 
-def _header(spark: SparkSession, path: str) -> str | None:
-    first = spark.read.text(path).head()
-    return None if first is None else first[0]
+# A batch job: (spark, rows of one or more files with export_file and file_modified, those files).
+FileJob = Callable[[SparkSession, DataFrame, list[str]], None]
 
 
-# A batch job: (spark, rows of one or more files with export_file and file_modified).
-FileJob = Callable[[SparkSession, DataFrame], None]
-
-
-def _write_per_file(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write one folder per export file, replacing only the folders of the files present."""
-    writer = df.hint("rebalance", "export_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_file")
+def _write_per_file(df: DataFrame, files: list[str], path: str, fmt: str = "parquet") -> None:
+    """Write one folder per export file, replacing the folders of these files; one without rows has none afterwards."""
+    writer = df.hint("rebalance", "export_file").write.partitionBy("export_file")
     if fmt == "csv":
-        writer.options(**csv_files.CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
-    else:
-        writer.parquet(path)
+        writer = writer.options(**csv_files.CSV_OPTIONS).option("encoding", "UTF-8")
+    replace_partitions(df.sparkSession, path, "export_file", files, writer.format(fmt).save)
 
 
 def per_file_batches(
@@ -96,10 +94,10 @@ def per_file_batches(
     name_re = glob_to_regex(pattern)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        import re
-
         ok, skipped = [], []
-        for f in batch.collect():
+        files = batch.collect()
+        headers = csv_files.header_lines(spark, [f["path"] for f in files if f["length"]])
+        for f in files:
             export_file = _relative(f["path"], relative_to)
             name = posixpath.basename(f["path"])
             reason, missing, header = None, None, None
@@ -110,20 +108,20 @@ def per_file_batches(
             elif f["length"] == 0:
                 reason = "empty"
             else:
-                header = _header(spark, f["path"])
+                header = headers.get(f["path"])
                 names = parse_header(header) if header is not None else None
                 missing = None if names is None else [c for c in required if c not in names]
                 if header is None or missing:
                     reason = "bad_header"
             if reason is None:
-                ok.append((f["path"], header))
+                ok.append((f["path"], header, export_file))
             else:
                 skipped.append((export_file, reason, missing))
         if skipped:
-            _write_per_file(spark.createDataFrame(skipped, SKIP_SCHEMA), skipped_dir)
+            _write_per_file(spark.createDataFrame(skipped, SKIP_SCHEMA), [name for name, *_ in skipped], skipped_dir)
         if ok:
-            files = spark.createDataFrame(ok, "file_path string, header_line string")
-            job(spark, csv_files.read_export_files(spark, files, relative_to=relative_to))
+            listed = spark.createDataFrame(ok, "file_path string, header_line string, export_file string")
+            job(spark, csv_files.read_export_files(spark, listed, relative_to=relative_to), [name for *_, name in ok])
 
     return handle
 
@@ -138,13 +136,14 @@ def start_file_stream(
     available_now: bool = True,
     required: list[str] = REQUIRED_COLUMNS,
     max_files_per_trigger: int = 64,
+    max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Start the landing stream with ``job`` run once per landed file.
 
     Files whose header lacks a ``required`` column are skipped and reported.
     """
     handler = per_file_batches(spark, relative_to, skipped_dir, job, required=required)
-    writer = landing_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(handler).option(
+    writer = landing_stream(spark, landing_dir, max_files_per_trigger, max_file_age).writeStream.foreachBatch(handler).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -161,8 +160,8 @@ def _labelled(rows: DataFrame) -> DataFrame:
 def labelling_job(output_dir: str) -> FileJob:
     """Full clean and label of each file alone; each file's CSV folder is replaced."""
 
-    def run(spark: SparkSession, rows: DataFrame) -> None:
-        _write_per_file(_labelled(rows).select("export_file", *pipelines.LABELLED_COLUMNS), output_dir, "csv")
+    def run(spark: SparkSession, rows: DataFrame, files: list[str]) -> None:
+        _write_per_file(_labelled(rows).select("export_file", *pipelines.LABELLED_COLUMNS), files, output_dir, "csv")
 
     return run
 
@@ -176,36 +175,21 @@ def read_labelled_output(spark: SparkSession, output_dir: str) -> DataFrame:
     ])
 
 
-def merge_curated(labelled: DataFrame, versions_dir: str) -> None:
-    """Merge labelled files into the curated table; a file merged before replaces its earlier versions."""
-    _write_per_file(file_versions(labelled), versions_dir)
-
-
-def curated_versions_job(versions_dir: str) -> FileJob:
-    """Label each file and store its best version of each review, replacing that file's versions."""
+def curated_table_job(folder: str) -> FileJob:
+    """Label each file and merge its reviews into the curated table of a folder."""
 
-    def run(spark: SparkSession, rows: DataFrame) -> None:
-        merge_curated(_labelled(rows), versions_dir)
+    def run(spark: SparkSession, rows: DataFrame, files: list[str]) -> None:
+        CuratedTable(spark, folder).merge(_labelled(rows), files)
 
     return run
 
 
-def read_curated_table(spark: SparkSession, versions_dir: str) -> DataFrame:
-    """The curated table: the newest stored version of every review id.
-
-    Files are merged as versions, and the table is their order-independent
-    winner per review id (two map-side-combined aggregations), so a late file
-    never overrides a newer one and replaying a file changes nothing.
-    """
-    versions = spark.read.option("basePath", versions_dir).parquet(versions_dir)
-    return newest_versions(versions).select(*CURATED_COLUMNS)
-
-
 def quality_job(reports_dir: str) -> FileJob:
     """Quality counts of each file, replacing that file's report row."""
 
-    def run(spark: SparkSession, rows: DataFrame) -> None:
-        _write_per_file(quality_counts(rows.select("export_file", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS), reports_dir)
+    def run(spark: SparkSession, rows: DataFrame, files: list[str]) -> None:
+        counts = quality_counts(rows.select("export_file", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
+        _write_per_file(counts, files, reports_dir)
 
     return run
 

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from revsieve.plans import file_queries as FQ
 from revsieve.plans import folder_runs
-from revsieve.plans import pipeline_queries as PQ
 from revsieve.sources import csv_files, ingest, landing
 from revsieve.sources.tables import ingest_log, landing_files, review_exports
-from revsieve.streaming.file_arrival import merge_curated, read_curated_table
 from tests import brute_pipeline as brute
 
 # Values made up for the test: quotes, commas, newlines, outer spaces, non-ASCII, NULL vs empty.
@@ -212,12 +210,3 @@ def test_headers_may_repeat_names_in_other_cases(spark, tmp_path):
     files = spark.createDataFrame([(str(path), "rating,Rating,user_id")], "file_path string, header_line string")
     (row,) = csv_files.read_export_files(spark, files, relative_to=str(tmp_path)).collect()
     assert (row.export_file, row.rating, row.user_id, row.user_name) == ("a b/c+d é.csv", "4", "U", None)
-
-
-def test_curated_table_is_stored_once_per_review(spark, sf001, tmp_path):
-    labelled = PQ.labelled_by_file(spark, sf001).checkpoint()
-    for _ in range(2):
-        merge_curated(labelled, str(tmp_path / "curated"))
-    stored = read_curated_table(spark, str(tmp_path / "curated"))
-    assert _stored(stored) == _stored(PQ.upsert_curated_reviews(spark, sf001))
-    assert stored.count() == stored.select("review_id").distinct().count()

@@ -1,3 +1,6 @@
+import re
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,12 +80,15 @@ def test_word_counts(spark):
     assert _apply(spark, values, K.distinct_word_count) == [2, 2, 0, 0, 1, 2, None]
 
 
-def test_split_tokens(spark):
-    values = [" Ana , Zoë,Cy ", "Ana,,Cy", None, "", "a\t, b"]
-    assert _apply(spark, values, K.split_tokens) == [["Ana", "Zoë", "Cy"], ["Ana", "Cy"], [], [], ["a\t", "b"]]
-    keep_empty = _apply(spark, ["", None], lambda c: K.split_tokens(c, drop_empty=False))
-    assert keep_empty == [[""], [""]]
-    assert _apply(spark, ["a|b"], lambda c: K.split_tokens(c, "|", literal=True)) == [["a", "b"]]
+def test_packed_names_and_parts(spark):
+    values = [" Ana , Zoë,Cy ", "Ana,,Cy", None, "", "a\t, b", ", ,x , ,", " " * 50_000 + "x"]
+    assert _apply(spark, values, K.packed_names) == [["Ana", "Zoë", "Cy"], ["Ana", "Cy"], [], [], ["a\t", "b"], ["x"], ["x"]]
+    assert _apply(spark, ["", None, " a,b "], K.packed_parts) == [[""], [""], [" a", "b "]]
+    random = Random(6)
+    cells = ["".join(random.choice(" ,|ab\t") for _ in range(random.randrange(12))) for _ in range(500)]
+    for separator in (",", r"\|", ",|ab", " b"):
+        expected = [[part.strip(" ") for part in re.split(separator, cell) if part.strip(" ")] for cell in cells]
+        assert _apply(spark, cells, lambda c: K.packed_names(c, separator)) == expected
 
 
 @pytest.mark.parametrize(

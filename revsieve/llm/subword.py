@@ -21,6 +21,8 @@ from revsieve.llm.words import SPACE, Block, map_texts, mix
 
 BUCKETS = 1 << 17
 GRAM_SIZES = (3, 4)
+#: Numbers of the folded table that scoring holds at once.
+VALUES_AT_ONCE = 1 << 20
 _random = np.random.default_rng(7)
 _GRAM_VALUES = _random.integers(0, 2**32, (max(GRAM_SIZES), 256), dtype=np.uint32)
 _GRAM_VALUES[:, 65:91] = _GRAM_VALUES[:, 97:123]
@@ -69,6 +71,16 @@ def _feature_counts(block: Block, mark_repeats: bool) -> list[pa.Array]:
     return [pa.array(rows, pa.binary()), pa.array(numbers, pa.binary())]
 
 
+def _add_rows(total: np.ndarray, table: np.ndarray, ids: np.ndarray, first: np.ndarray) -> None:
+    """Add to each text's row the table's rows of its features, some at a time whatever the number of classes."""
+    step = max(1, VALUES_AT_ONCE // table.shape[1])
+    for a in range(0, len(ids), step):
+        rows = table[ids[a : a + step]]
+        at = np.clip(first - a, 0, len(rows))
+        filled = np.flatnonzero(np.diff(at))
+        total[filled] += np.add.reduceat(rows, at[filled], axis=0, dtype=np.float64)
+
+
 @dataclass
 class TextModel:
     """A trained classifier, folded for scoring."""
@@ -83,9 +95,7 @@ class TextModel:
         """Calibrated class probabilities of each text; those of a text without words come from the bias alone."""
         total, number = np.zeros((len(block), len(self.classes))), np.zeros(len(block))
         for ids, first in _features(block, self.mark_repeats):
-            sums = np.zeros((len(ids) + 1, len(self.classes)))
-            np.cumsum(self.table[ids], axis=0, out=sums[1:])
-            total += sums[first[1:]] - sums[first[:-1]]
+            _add_rows(total, self.table, ids, first)
             number += np.diff(first)
         return _softmax((total / np.maximum(number, 1)[:, None] + self.bias) * self.sharpness)
 
@@ -134,14 +144,14 @@ def bucket(key: str, parts: int) -> Column:
 
 
 def class_sample(df: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each of the 200 most common classes, chosen by a hash of the key."""
+    """About ``per_class`` rows of each class, chosen by a hash of the key; the sample grows with the number of classes alone."""
     known = df.filter(F.col(label).isNotNull())
-    counts = {r[label]: r["count"] for r in known.groupBy(label).count().orderBy(F.desc("count")).limit(200).collect()}
-    if not counts:
-        return known.limit(0)
+    sizes = known.groupBy(F.col(label).alias("sampled_class")).agg((F.lit(per_class * 1_000_000) / F.count("*") + 1).alias("sampled_share"))
+    # A row per class, as in the model: a small table of known size, so that the texts aren't moved for it.
+    shares = df.sparkSession.createDataFrame(sizes.collect(), sizes.schema)
     spread = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, min(1_000_000, per_class * 1_000_000 // n + 1))])
-    return known.filter(spread < share[F.col(label)]).limit(2 * per_class * len(counts))
+    chosen = known.join(shares, F.col(label) == F.col("sampled_class")).filter(spread < F.col("sampled_share"))
+    return chosen.drop("sampled_class", "sampled_share").limit(2 * per_class * max(1, shares.count()))
 
 
 def fit_classifier(sample: DataFrame, text: str, label: str, mark_repeats: bool) -> TextModel | None:

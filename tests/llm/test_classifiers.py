@@ -1,9 +1,14 @@
 import os
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from revsieve.llm.language_id import identify_language, least_score
 from revsieve.llm.quality_classifier import score_quality
-from revsieve.llm.subword import bucket
+from revsieve.llm.subword import BUCKETS, TextModel, _features, bucket
+from revsieve.llm.words import text_blocks
 
 
 def test_language_of_held_out_documents(spark, data_root):
@@ -43,6 +48,35 @@ def test_odd_rows_and_missing_labels(spark):
     assert score_quality(df.limit(0), labels).count() == 0
 
 
+def test_many_languages(spark):
+    r = random.Random(5)
+    # Made-up languages: each has twelve words of its own.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [["".join(r.choices(letters, k=6)) for _ in range(12)] for _ in range(250)]
+    make = lambda n: " ".join(r.choices(words[n], k=30))
+    rows = [(i, make(i % 250), f"l{i % 250}") for i in range(15_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_language(df.filter("doc_id < 250"), df.filter("doc_id >= 250")).collect()
+    assert len(found) == 250 and all(x.lang_pred == f"l{x.doc_id}" for x in found)
+
+
+def test_memory_does_not_grow_with_classes():
+    random = np.random.default_rng(6)
+    text = bytes(random.choice(np.frombuffer(b"abcdefgh  ", np.uint8), 500_000)).decode()
+    (_, block), = text_blocks(pa.array([text]), fold_case=True)
+    few, many = (
+        TextModel(list(range(n)), random.random((BUCKETS + 1, n), np.float32), np.zeros(n, np.float32), 1.0, True) for n in (2, 200)
+    )
+    few.probabilities(block)
+    tracemalloc.start()
+    chances = many.probabilities(block)
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    ids = np.concatenate([ids for ids, _ in _features(block, True)])
+    mean = many.table[ids].mean(axis=0, dtype=np.float64)
+    assert np.allclose(chances[0], np.exp(mean) / np.exp(mean).sum())
+
+
 def test_rejection_follows_the_scores_of_right_answers(spark):
     r = random.Random(4)
     # Made-up texts: two alphabets to learn, and a third one that must not pass as either.

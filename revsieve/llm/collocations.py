@@ -31,7 +31,7 @@ from revsieve.llm.workers import ship_package
 
 UNKNOWN = "und"
 #: So many ids are ranks; the others are hashes, written as negative numbers.
-RANKED = 1 << 20
+RANKED = 1 << 18
 BITMAP_BITS = 1 << 26
 TILE = 1 << 9
 #: Pairs that a task counts at once, and the share of a tile's cells that they must reach for a dense count.
@@ -125,17 +125,19 @@ class Ids:
 
 
 def frequency_ids(frequent: DataFrame, ranked: int) -> Ids:
-    """Ids for rows of ``key`` and ``n``: the ``ranked`` most frequent ones are numbered."""
-    top = frequent.select("n", "key").orderBy(F.desc("n"), "key").limit(ranked).toPandas()
+    """Ids for rows of ``key`` and ``n``: at most ``ranked`` of them, the most frequent ones, are numbered."""
+    # Counts are few, so they tell from which one on the rows fit, without sorting these.
+    by_count = frequent.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(ranked).toArrow()
+    fits = np.cumsum(by_count.column("rows").to_numpy()) <= ranked
+    least = int(by_count.column("n").to_numpy()[fits].min()) if fits.any() else 2**63 - 1
+    top = frequent.filter(F.col("n") >= least).select("key", "n").toArrow()
+    keys, n = top.column("key").to_numpy(), top.column("n").to_numpy()
+    bit = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    bits = frequent.filter(F.col("n") < least).groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    if len(top) == ranked:
-        n, key = (int(x) for x in top.iloc[-1]) if ranked else (2**63 - 1, 0)
-        bit = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
-        one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
-        rest = frequent.filter((F.col("n") < n) | (F.col("n") == n) & (F.col("key") > key))
-        bits = rest.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
-        bitmap[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    return Ids(top["key"].to_numpy(np.int64), bitmap)
+    bitmap[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
+    return Ids(keys[np.lexsort((keys, -n))], bitmap)
 
 
 def with_ids(frequent: DataFrame, ids: Ids) -> DataFrame:

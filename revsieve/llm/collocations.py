@@ -35,8 +35,8 @@ RANKED = 1 << 18
 BITMAP_BITS = 1 << 26
 TILE = 1 << 9
 #: Pairs that a task counts at once, and the share of a tile's cells that they must reach for a dense count.
-PAIRS_AT_ONCE, DENSE_SHARE = 1 << 21, 1 / 8
-BLOCK_BYTES = 1 << 21
+PAIRS_AT_ONCE, DENSE_SHARE = 1 << 20, 1 / 8
+BLOCK_BYTES = 1 << 20
 
 _BREAK, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[np.frombuffer(b".,;:!?\n\v\f\r", np.uint8)] = True
@@ -79,6 +79,7 @@ def _language_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[s
         for row, block in text_blocks(batch.column(1), fold_case=True, block_bytes=BLOCK_BYTES):
             own = names[row : row + len(block)]
             yield own, block, words_of(block, language_key(own))
+        pa.default_memory_pool().release_unused()
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

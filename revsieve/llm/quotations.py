@@ -1,10 +1,12 @@
 """Builds conversations from messages that quote each other.
 
-Quoted lines start with one ``>`` per level. Every quoted line is normalised
-(markers removed, white space folded, lower case) and hashed, and joined to the
-messages that wrote such a line themselves. A message replies to the original of
-its outermost quotation. Replies are followed up to the message that started
-them, and the quotations are removed from the texts.
+Quoted lines start with one ``>`` per level. Neighbouring lines of one level form
+a passage, which is normalised (markers removed, white space folded, lower case)
+and hashed by sentence, so that a quotation is found however its lines were
+wrapped; sentences of single lines are hashed too, for lists, headings and
+greetings without a full stop. The hashes are joined to the messages that wrote such a passage themselves. A message
+replies to the original of its outermost quotation. Replies are followed up to
+the message that started them, and the quotations are removed from the texts.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from pyspark.sql import functions as F
 from revsieve.llm.storage import stored
 
 _MARKS = r"^(?:[ \t]?>)+"
+_BREAK = "\x00"
+_SENTENCE_END = r"\x00|(?<=[.!?]) |(?<=[。！？])"
+#: Shorter parts of a quotation are looked up in its own conversation only.
+MIN_FOREIGN = 20
 
 
 def _level(line: Column) -> Column:
@@ -22,34 +28,46 @@ def _level(line: Column) -> Column:
     return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
 
 
-def _line_hash(line: Column) -> Column:
-    plain = F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " ")))
-    return F.when(plain != "", F.xxhash64(plain))
+def _plain(text: Column) -> Column:
+    return F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
-def _lines(messages: DataFrame) -> DataFrame:
-    """Every line of every message with its quotation level and hash."""
-    line = messages.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return line.select("id", "at", _level(F.col("line")).alias("level"), _line_hash(F.col("line")).alias("hash"))
+def _parts(lines: Column, level: Column) -> Column:
+    """Normalised sentences of the passages and of the lines at one quotation level, without repeats.
+
+    Empty lines and lines of other levels end a passage.
+    """
+    own = F.transform(lines, lambda x: F.when(x["level"] == level, x["plain"]).otherwise(""))
+    passages = F.array_join(F.transform(own, lambda x: F.when(x == "", _BREAK).otherwise(x)), " ")
+    both = F.concat(passages, F.lit(_BREAK), F.array_join(own, _BREAK))
+    return F.array_remove(F.array_distinct(F.transform(F.split(both, _SENTENCE_END), lambda x: F.trim(x))), "")
 
 
 def _originals(messages: DataFrame) -> DataFrame:
-    """(id, original): the message whose lines the outermost quotation of each message repeats most.
+    """(id, original): the message of whose text the outermost quotation of each message repeats most characters.
 
-    A line is looked up in the same conversation first, then everywhere; there
-    the earliest message that wrote it counts. So each quoted line has one
-    original at most, however often it was written.
+    Each quoted part has one original at most: the earliest message of the same
+    conversation that wrote it. Failing that, a part of ``MIN_FOREIGN`` characters
+    or more is looked up in the other conversations and counts if only one
+    of them has it, so greetings and signatures link nothing. Of originals with
+    equally much text the latest is taken.
     """
-    lines = _lines(messages).filter("hash is not null")
-    own = lines.filter("level = 0")
-    near = own.groupBy(F.col("id.conv").alias("conv"), "hash").agg(F.min("id").alias("near"))
-    far = near.groupBy("hash").agg(F.min("near").alias("far"))
-    quoted = lines.filter("level = 1").select("id", F.col("id.conv").alias("conv"), "hash").distinct()
-    found = quoted.join(near, ["conv", "hash"], "left").join(far, "hash", "left")
+    read = lambda x: F.struct(_level(x).alias("level"), _plain(F.regexp_replace(x, _MARKS, "")).alias("plain"))
+    lines = messages.select("id", F.transform(F.split("text", "\n"), read).alias("lines"))
+    quoted_levels = F.transform(F.filter("lines", lambda x: (x["level"] > 0) & (x["plain"] != "")), lambda x: x["level"])
+    lines = lines.withColumn("outermost", F.array_min(quoted_levels))
+    hashed = lambda df, level: df.select("id", F.col("id.conv").alias("conv"), F.explode(_parts(F.col("lines"), level)).alias("part")).select(
+        "id", "conv", F.xxhash64("part").alias("hash"), F.length("part").alias("size")
+    )
+    near = hashed(lines, F.lit(0)).groupBy("conv", "hash").agg(F.min("id").alias("near"), F.first("size").alias("near_size"))
+    far = near.filter(F.col("near_size") >= MIN_FOREIGN).groupBy("hash").agg(F.min("near").alias("far"), F.count("*").alias("writers"))
+    far = far.filter("writers = 1").drop("writers")
+    quoted = hashed(lines.filter("outermost is not null"), F.col("outermost")).distinct()
+    found = quoted.join(near.drop("near_size"), ["conv", "hash"], "left").join(far, "hash", "left")
     original = F.when(F.col("near") < F.col("id"), F.col("near")).when(F.col("far") < F.col("id"), F.col("far"))
-    votes = found.select("id", original.alias("original")).filter("original is not null").groupBy("id", "original").count()
-    best = F.max(F.struct("count", "original"))
-    return votes.groupBy("id").agg(best["original"].alias("original"))
+    votes = found.select("id", "size", original.alias("original")).filter("original is not null")
+    votes = votes.groupBy("id", "original").agg(F.sum("size").alias("size"))
+    return votes.groupBy("id").agg(F.max(F.struct("size", "original"))["original"].alias("original"))
 
 
 def _thread_starts(links: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ cut-offs, separately for short, medium and long texts.
 For each rate and stratum, cut-offs are tested from the loosest to the tightest.
 One is certified while the exact binomial (Clopper-Pearson) upper bound on its
 share of rejected good documents stays within the accepted risk; testing stops
-at the first that fails, so the order needs no correction. The confidence is
-divided by the number of rates and strata (Bonferroni). Of the certified
+at the first that fails, so the order needs no correction. The accepted risk of a
+stratum is divided among its rates, so that together they keep it, and the
+doubt among all rates and strata (Bonferroni). Of the certified
 cut-offs, the one with the best balance of rejected poor and good documents is
 used; with too few labels to certify any, that rate rejects nothing.
 """
@@ -93,15 +94,24 @@ def _rates() -> dict[str, Column]:
 
 
 def risk_bound(rejected: int, total: int, doubt: float) -> float:
-    """Exact upper bound on a share, of which the truth is above with probability ``doubt`` at most."""
+    """Exact upper bound on a share, of which the truth is above with probability ``doubt`` at most.
+
+    The chance of at most ``rejected`` cases is summed from its largest term
+    down to terms too small to count, whose number grows with the root of
+    ``rejected``.
+    """
     if rejected >= total:
         return 1.0
     low, high = rejected / total, 1.0
-    logs = [math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1) for k in range(rejected + 1)]
+    largest = math.lgamma(total + 1) - math.lgamma(rejected + 1) - math.lgamma(total - rejected + 1)
+    k = np.arange(rejected, max(0, rejected - 10 * math.isqrt(rejected) - 50), -1)
+    steps = np.log(k) - np.log(total - k + 1)
     for _ in range(50):
         p = (low + high) / 2
-        terms = np.array([c + k * math.log(p) + (total - k) * math.log1p(-p) for k, c in enumerate(logs)])
-        low, high = (p, high) if np.exp(terms).sum() > doubt else (low, p)
+        odds = math.log1p(-p) - math.log(p)
+        first = largest + rejected * math.log(p) + (total - rejected) * math.log1p(-p)
+        chance = math.exp(first) * (1 + np.exp(np.cumsum(steps + odds)).sum())
+        low, high = (p, high) if chance > doubt else (low, p)
     return high
 
 
@@ -121,7 +131,11 @@ def certified_cutoff(
 def fit_cutoffs(
     df: DataFrame, labels: DataFrame, risk: float = 0.02, doubt: float = 0.05, text: str = "text", key: str = "doc_id"
 ) -> dict[tuple[str, int], float]:
-    """Cut-offs by rate and stratum from all labelled documents (``quality`` 1 good, 0 poor; others are ignored)."""
+    """Cut-offs by rate and stratum from all labelled documents (``quality`` 1 good, 0 poor; others are ignored).
+
+    Except with probability ``doubt``, the cut-offs of each stratum together
+    reject at most the share ``risk`` of its good documents.
+    """
     marks = labels.filter("quality in (0, 1)").select(F.col(key).alias("label_key"), "quality")
     counts = map_texts(df, text, [key], COUNTS, text_counts, fold_case=False)
     known = counts.filter(~base_failed()).join(marks, F.col(key) == F.col("label_key"))
@@ -139,7 +153,7 @@ def fit_cutoffs(
         if good and poor:
             for name, cutoffs in CUTOFFS.items():
                 rejected = [[r[f"{name}_{i}"] for i in range(len(cutoffs))] for r in (good, poor)]
-                cutoff = certified_cutoff(cutoffs, *rejected, good["n"], risk, share)
+                cutoff = certified_cutoff(cutoffs, *rejected, good["n"], risk / len(CUTOFFS), share)
                 if cutoff is not None:
                     chosen[name, stratum] = cutoff
     return chosen

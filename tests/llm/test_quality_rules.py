@@ -1,6 +1,7 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 
 from revsieve.llm.quality_rules import certified_cutoff, judge_documents, risk_bound
@@ -43,6 +44,31 @@ def test_risk_bound_is_the_exact_binomial_one():
     assert math.isclose(sum(math.comb(200, k) * p**k * (1 - p) ** (200 - k) for k in range(4)), 0.01, rel_tol=1e-6)
 
 
+def test_risk_bound_of_many_labels_is_quick():
+    start = time.perf_counter()
+    bound = risk_bound(1_000_000, 100_000_000, 0.005)
+    assert time.perf_counter() - start < 1
+    # The binomial distribution is nearly normal here.
+    assert math.isclose(bound, 0.01 + 2.5758 * math.sqrt(0.01 * 0.99 / 1e8), rel_tol=1e-5)
+
+
+def test_rates_of_a_stratum_share_its_risk(spark):
+    """Each rate alone could reject 1.2 % of the good texts, which is within 2 %; all three together could not."""
+    words = lambda i: [f"w{i}x{j}" for j in range(80)]
+    faults = [
+        lambda w: " ".join(f"{x}%%" for x in w),
+        lambda w: " ".join(w) + "\nsame\nsame\nsame\nsame",
+        lambda w: " ".join(x * 5 for x in w),
+    ]
+    # Made-up texts: 3,000 good ones, of which each fault marks 36, and 3,000 poor ones with a fault each.
+    good = [faults[i % 3](words(i)) if i < 108 else " ".join(words(i)) for i in range(3000)]
+    poor = [faults[i % 3](words(i)) for i in range(3000, 6000)]
+    docs = spark.createDataFrame(list(enumerate(good + poor)), "doc_id long, text string").repartition(4)
+    labels = docs.selectExpr("doc_id", "int(doc_id < 3000) as quality")
+    rejected = judge_documents(docs, labels).filter("not kept and doc_id < 3000").count()
+    assert rejected <= 0.02 * len(good)
+
+
 def test_cutoffs_stop_at_the_accepted_risk():
     assert certified_cutoff([3, 2, 1], [0, 0, 500], [10, 40, 90], 1000, 0.02, 0.01) == 2
     assert certified_cutoff([3, 2, 1], [0, 0, 0], [10, 40, 90], 50, 0.02, 0.01) is None

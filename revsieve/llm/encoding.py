@@ -35,8 +35,9 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special).encode() or b"(?!)")
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.pieces: dict[str, tuple[int, ...]] = {}
         self.keys = np.zeros(SLOTS, np.uint64)
@@ -46,9 +47,9 @@ class WordEncoder:
         self.used = 0
 
     def word_ids(self, word: str) -> list[int]:
-        """Ids of one word."""
+        """Ids of one word; a special token written out in it gets its own id, as the tokenizer does it."""
         low = word.lower()
-        if not _PLAIN.fullmatch(low):
+        if not _PLAIN.fullmatch(low) or self.special.search(word.encode()):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         pieces = [low] if low.isalpha() else _PIECES.findall(low)
         ids = []
@@ -85,6 +86,11 @@ class WordEncoder:
             self.keys[:], self.used = 0, 0
             self.pool = self.pool[:POOL_IDS]
         hashes = block.word_hash
+        special = [m.start() for m in self.special.finditer(block.data)]
+        if special:
+            # The hash of a word may ignore case, but special tokens don't.
+            hashes, at = hashes.copy(), np.unique(np.searchsorted(block.word_starts, special, "right") - 1)
+            hashes[at] = ~hashes[at]
         slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
         missing = np.flatnonzero(self.keys[slot] != hashes)
         starts, sizes = self.starts[slot], self.sizes[slot]

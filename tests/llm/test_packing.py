@@ -11,7 +11,6 @@ from revsieve.llm.packing import pack_documents, plan_sequences
 
 def check_packing(rows, texts, vocabulary, capacity):
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     want, lengths = Counter(), []
     for key, text in texts:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -41,8 +40,8 @@ def test_tables(spark, data_root, vocabulary):
 
 
 def test_odd_texts(spark, vocabulary):
-    texts = [None, "", " \n", "İSTANBUL ΟΔΟΣ", "it's <|endoftext|> a'b c é 1234", "word " * 50, "x", "x", "日本語 !?_"]
-    rows = [*enumerate(texts), (None, "no key"), (6, "x")]
+    texts = [None, "", " \n", "İSTANBUL ΟΔΟΣ", "<|ENDOFTEXT|> x<|endoftext|>Y <|startoftext|><|endoftext|>", "it's <|endoftext|> a'b c é 1234", "word " * 50, "x", "x", "日本語 !?_"]
+    rows = [*enumerate(texts), (None, "no key"), (7, "x")]
     df = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, length int")
     check_packing(pack_documents(df, vocabulary, capacity=16).collect(), rows, vocabulary, 16)
     assert pack_documents(df.limit(0), vocabulary).count() == 0

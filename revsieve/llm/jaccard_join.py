@@ -4,7 +4,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches the
 threshold; the result gives each document the number of its links and the
 smallest document it can reach over links.
 
-Documents with equal sets form one class, so copies are never compared. Each
+Documents with equal sets form one class, so copies are never compared; one of
+its rows, told from others by a 64-bit hash of key and text, stands for it. Each
 class enters an index under its rarest shingles, as many as any linked set must
 share one of. An index list is ordered by set size and broken where the next set
 is too large for all before it, so whole blocks of it are skipped. Classes that
@@ -169,25 +170,28 @@ def link_family(
 
 
 def _link_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Edges (a, b) and link counts (a, links) of each family; its rows follow each other, possibly over several batches."""
-    current, rows = None, []
+    """Edges (a, b) and link counts (a, links) of each family; its rows follow each other, possibly over several batches.
+
+    A row that the table repeats counts once.
+    """
+    current, rows = None, {}
 
     def finish() -> Iterator[pa.RecordBatch]:
         # Two blocks of which one is empty have nothing to compare: each block is also compared with itself.
-        if len(rows) > 1 and (current[1] == current[2] or len({side for *_, side in rows}) > 1):
-            edges, links = link_family(*map(list, zip(*rows)), percent)
+        if len(rows) > 1 and (current[1] == current[2] or len({side for *_, side in rows.values()}) > 1):
+            edges, links = link_family(list(rows), *map(list, zip(*rows.values())), percent)
             a = [*(a for a, _ in edges), *links]
             b = [*(b for _, b in edges), *[None] * len(links)]
             n = [*[None] * len(edges), *links.values()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, b, n)], ["a", "b", "links"])
 
     for batch in batches:
-        family, low, high, own, copies, doc, content = (c.to_pylist() for c in batch.columns)
-        for key, side, n, i, s in zip(zip(family, low, high), own, copies, doc, content):
+        family, low, high, own, copies, row, content = (c.to_pylist() for c in batch.columns)
+        for key, side, n, i, s in zip(zip(family, low, high), own, copies, row, content):
             if key != current:
                 yield from finish()
-                current, rows = key, []
-            rows.append((i, np.frombuffer(s, np.uint64), n, side))
+                current, rows = key, {}
+            rows[i] = np.frombuffer(s, np.uint64), n, side
     yield from finish()
 
 
@@ -196,7 +200,7 @@ def _only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     Members always pass. The more of them there are, the more other documents pass too.
     """
-    slot = F.pmod(F.xxhash64("doc"), F.lit(MEMBER_BITS))
+    slot = F.pmod("row", F.lit(MEMBER_BITS))
     words = members.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")
     ).toArrow()
@@ -210,22 +214,24 @@ def _only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
             hit = (table[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1)
             yield batch.select([0, 1]).filter(pa.array(hit == 1))
 
-    return docs.filter("doc is not null").withColumn("slot", slot).mapInArrow(choose, docs.schema)
+    return docs.withColumn("slot", slot).mapInArrow(choose, docs.schema)
 
 
 def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, n_shingles, component_id, n_links) for every row.
 
     ``component_id`` is the smallest key reachable over links, the row's own
-    included; ``n_links`` is the number of other rows that the row links with. Texts are compared in lower case (A-Z). A text of fewer than five
-    words is one shingle; NULL, empty and blank texts have none and link with
-    nothing. Repeated rows link with each other. Rows with a NULL key and a text
-    like none with a key have a NULL component and count only each other. Other columns are ignored.
+    included; ``n_links`` is the number of other rows that the row links with.
+    Texts are compared in lower case (A-Z). A text of fewer than five words is one
+    shingle; NULL, empty and blank texts have none and link with nothing. Repeated
+    rows and rows with a NULL key link like all others; the component is NULL only
+    where no row in reach has a key. Other columns are ignored.
     """
     docs = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    docs = docs.withColumn("row", F.xxhash64("doc", "text"))
     summary = stored(
         map_texts(
-            docs, "text", ["doc"], "n long, fa long, fb long, common array<long>", _summary,
+            docs, "text", ["doc", "row"], "n long, fa long, fb long, common array<long>", _summary,
             block_bytes=COUNTING_BLOCK_BYTES,
         ),
         "shingle-sets",
@@ -237,47 +243,51 @@ def similar_documents(df: DataFrame, percent: int = 80, text: str = "text", key:
     common = np.array([r["shingle"] for r in top], np.int64).view(np.uint64)
     by_value = np.argsort(common)
     common, rank = common[by_value], -by_value
-    classes = summary.filter("n > 0").groupBy("fa", "fb").agg(F.min("doc").alias("head"), F.first("n").alias("n"), F.count("*").alias("copies"))
+    classes = summary.filter("n > 0").groupBy("fa", "fb").agg(
+        F.min("row").alias("row"), F.min("doc").alias("least"), F.first("n").alias("n"), F.count("*").alias("copies")
+    )
     classes = stored(classes, "set-classes")
-    heads = classes.filter("head is not null").select(F.col("head").alias("doc"), "n")
 
     entries = map_texts(
-        docs, "text", ["doc"], "shingles array<long>", partial(_index_entries, common=common, rank=rank, percent=percent)
+        docs, "text", ["row"], "shingles array<long>", partial(_index_entries, common=common, rank=rank, percent=percent)
     )
-    entries = entries.join(heads, "doc").select("doc", "n", F.explode("shingles").alias("shingle"))
-    by_size = Window.partitionBy("shingle").orderBy("n", "doc")
+    entries = entries.join(classes.select("row", "n"), "row").select("row", "n", F.explode("shingles").alias("shingle"))
+    by_size = Window.partitionBy("shingle").orderBy("n", "row")
     near = lambda smaller, larger: F.coalesce(smaller * 100 >= larger * percent, F.lit(False))
     shared = entries.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
     shared = stored(
-        shared.filter(near(F.col("before"), F.col("n")) | near(F.col("n"), F.col("after"))).select("doc", "n", "shingle"),
+        shared.filter(near(F.col("before"), F.col("n")) | near(F.col("n"), F.col("after"))).select("row", "n", "shingle"),
         "shared-shingles",
     )
     least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / SPARE)
-    possible = shared.groupBy("doc", "n").count().filter(F.col("count") >= least).select("doc")
+    possible = shared.groupBy("row", "n").count().filter(F.col("count") >= least).select("row")
     neighbours = (
-        shared.join(possible, "doc")
-        .withColumns({"a": F.lag("doc").over(by_size), "before": F.lag("n").over(by_size)})
-        .filter(near(F.col("before"), F.col("n"))).select("a", F.col("doc").alias("b"))
+        shared.join(possible, "row")
+        .withColumns({"a": F.lag("row").over(by_size), "before": F.lag("n").over(by_size)})
+        .filter(near(F.col("before"), F.col("n"))).select("a", F.col("row").alias("b"))
     )
     families = stored(connected_components(neighbours), "set-families")
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
     members = (
-        families.join(blocks, "component").join(classes.select(F.col("head").alias("node"), "copies"), "node")
+        families.join(blocks, "component").join(classes.select(F.col("row").alias("node"), "copies"), "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            F.col("node").alias("doc"), "component",
+            F.col("node").alias("row"), "component",
             F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "copies",
         )
     )
-    contents = map_texts(_only_members(docs, members).join(members, "doc"), "text", ["component", "low", "high", "own", "copies", "doc"], "content binary", _set_bytes)
+    texts = _only_members(docs.select("row", "text"), members).join(members, "row")
+    contents = map_texts(texts, "text", ["component", "low", "high", "own", "copies", "row"], "content binary", _set_bytes)
     keys = ["component", "low", "high"]
     grouped = contents.repartition(*keys).sortWithinPartitions(*keys)
     found = stored(grouped.mapInArrow(partial(_link_groups, percent=percent), "a long, b long, links long"), "links")
-    components = connected_components(found.filter("b is not null").select("a", "b")).withColumnRenamed("node", "head")
-    links = found.filter("links is not null").groupBy(F.col("a").alias("head")).agg(F.sum("links").alias("links"))
-    result = classes.join(components, "head", "left").join(links, "head", "left").select(
-        "fa", "fb", F.coalesce("component", "head").alias("component"),
+    components = connected_components(found.filter("b is not null").select("a", "b")).withColumnRenamed("node", "row")
+    smallest = classes.join(components, "row").groupBy("component").agg(F.min("least").alias("smallest"))
+    components = components.join(smallest, "component").select("row", "smallest")
+    links = found.filter("links is not null").groupBy(F.col("a").alias("row")).agg(F.sum("links").alias("links"))
+    result = classes.join(components, "row", "left").join(links, "row", "left").select(
+        "fa", "fb", F.coalesce("smallest", "least").alias("component"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
     return summary.join(result, ["fa", "fb"], "left").select(

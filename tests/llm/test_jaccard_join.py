@@ -60,3 +60,16 @@ def test_repeated_rows_null_keys_and_empty_table(spark):
     got = Counter(tuple(r) for r in similar_documents(df).collect())
     assert got == {(3, 2, 3, 2): 2, (None, 2, 3, 2): 1, (None, 1, None, 0): 1, (5, 0, 5, 0): 1}
     assert similar_documents(df.limit(0)).count() == 0
+
+
+def test_tables_loaded_twice_and_near_copies_without_a_key(spark):
+    """Every row is compared under a number of its own; a component then has its rows' smallest key."""
+    rows = [(None if i % 3 == 0 else i // 2, text) for i, text in edited_copies(8, 90)] * 2
+    want = brute_components([(number, text) for number, (_, text) in enumerate(rows)])
+    keys = {}
+    for number, (_, component, _) in want.items():
+        keys.setdefault(component, []).append(rows[number][0])
+    smallest = {c: min((k for k in found if k is not None), default=None) for c, found in keys.items()}
+    expected = Counter((rows[i][0], n, smallest[c], links) for i, (n, c, links) in want.items())
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(tuple(r) for r in got) == expected

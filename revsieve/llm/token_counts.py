@@ -1,9 +1,11 @@
 """Token counts of documents that are kept up to date under edits.
 
-A document's pre-tokens are grouped in runs of 64. The runs are the leaves of a
+A document's pre-tokens are grouped in runs of about 64. The runs are the leaves of a
 segment tree whose nodes hold characters and tokens. To apply an edit, the tree
 finds the runs it touches; pre-tokens are read again from one run before it until
-they meet an old border behind it, and only the sums above these runs change.
+they meet an old border behind it, and only the sums above these runs change. Runs
+that grow beyond twice their size are split. The trees can be stored beside the
+texts, so that later edits need no count of whole texts.
 """
 
 from __future__ import annotations
@@ -71,6 +73,18 @@ class TokenTree:
         chars = np.fromiter(map(len, pieces), np.int64, len(pieces))
         return cls(np.add.reduceat(chars, starts), np.add.reduceat(counter.counts(pieces), starts))
 
+    @classmethod
+    def of_leaves(cls, leaves: np.ndarray) -> TokenTree:
+        """The tree whose ``leaves`` were stored."""
+        pairs = leaves.reshape(-1, 2) if len(leaves) else np.zeros((1, 2), np.int64)
+        return cls(pairs[:, 0], pairs[:, 1])
+
+    @property
+    def leaves(self) -> np.ndarray:
+        """Characters and tokens of each filled run, one after the other."""
+        runs = self.sums[self.width :]
+        return runs[runs[:, 0] > 0].ravel()
+
     @property
     def tokens(self) -> int:
         return int(self.sums[1, 1])
@@ -91,6 +105,23 @@ class TokenTree:
             self.sums[node] += change
             node //= 2
 
+    def _replace(self, first: int, last: int, pieces: list[str], counter: TokenCounter) -> None:
+        """Put pre-tokens in place of the leaves from first to last; more leaves are made if theirs would grow too large."""
+        places = last - first + 1
+        grown = len(pieces) > 2 * RUN * places
+        n = max(1, -(-len(pieces) // RUN))
+        parts = np.linspace(0, len(pieces), (n if grown else min(n, places)) + 1).astype(int)
+        sums = lambda values: np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[parts])
+        runs = np.stack([sums([len(p) for p in pieces]), sums(counter.counts(pieces))], axis=1)
+        if grown:
+            old = self.sums[self.width :]
+            kept = np.concatenate((old[:first], runs, old[last + 1 :]))
+            kept = kept[kept[:, 0] > 0]
+            self.__init__(kept[:, 0], kept[:, 1])
+        else:
+            for i in range(places):
+                self._set(first + i, *(runs[i] if i < len(runs) else (0, 0)))
+
     def apply(self, text: str, start: int, length: int, insert: str, counter: TokenCounter) -> tuple[str, int]:
         """Replace a span; the new text and the number of characters that were read again."""
         total = int(self.sums[1, 0])
@@ -118,9 +149,7 @@ class TokenTree:
         while border + shift < at:
             last, last_start = self.leaf_at(border)
             border = last_start + int(self.sums[last + self.width, 0])
-        for leaf in range(first + 1, last + 1):
-            self._set(leaf, 0, 0)
-        self._set(first, at - begin, int(counter.counts(pieces).sum()))
+        self._replace(first, last, pieces, counter)
         return new, at - begin
 
 
@@ -132,35 +161,49 @@ def token_counter(ranks_path: str) -> TokenCounter:
 
 
 def count_after_edits(
-    df: DataFrame, ranks_path: str, text: str = "text", key: str = "doc_id", edits: str = "edits", with_text: bool = False
+    df: DataFrame,
+    ranks_path: str,
+    text: str = "text",
+    key: str = "doc_id",
+    edits: str = "edits",
+    tree: str | None = None,
+    with_text: bool = False,
 ) -> DataFrame:
     """(key, tokens_before, tokens_after, n_edits, chars_read_again) for every row.
 
     ``edits`` is an array of (start, length, insert), applied one after the
     other, each to the text that the ones before it left; places behind the end
     mean the end. NULL text counts as empty, NULL edits, starts, lengths and
-    inserts as none, 0 and empty. ``with_text`` adds the edited text.
+    inserts as none, 0 and empty. ``with_text`` adds the edited text and its tree, as
+columns ``edited`` and ``tree``. Stored with the documents and named by ``tree``
+at the next call, such a column saves reading whole texts; where it is NULL or
+doesn't fit the length of the text, the text is counted anew.
     """
     ship_package(df.sparkSession)
-    source = df.select(F.col(key), F.col(text), F.col(edits))
-    added = "tokens_before long, tokens_after long, n_edits long, chars_read_again long" + ", edited string" * with_text
+    kept = F.col(tree) if tree else F.lit(None)
+    source = df.select(F.col(key), F.col(text), F.col(edits), kept.cast("array<long>"))
+    added = "tokens_before long, tokens_after long, n_edits long, chars_read_again long" + ", edited string, tree array<long>" * with_text
     schema = StructType([source.schema[0], *StructType.fromDDL(added).fields])
 
+    types = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.int64())]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = token_counter(ranks_path)
         for batch in batches:
             rows = []
-            for content, changes in zip(batch.column(1), batch.column(2)):
-                content, changes = content.as_py() or "", changes.as_py() or []
-                tree, read = TokenTree.of_text(content, counter), 0
-                before = tree.tokens
+            for content, changes, leaves in zip(*batch.columns[1:]):
+                content, changes, read = content.as_py() or "", changes.as_py() or [], 0
+                counted = TokenTree.of_leaves(leaves.values.to_numpy()) if leaves.is_valid else None
+                if counted is None or counted.sums[1, 0] != len(content):
+                    counted = TokenTree.of_text(content, counter)
+                before = counted.tokens
                 for change in changes:
                     start, length, insert = change.values() if change else (0, 0, "")
-                    content, again = tree.apply(content, max(start or 0, 0), max(length or 0, 0), insert or "", counter)
+                    content, again = counted.apply(content, max(start or 0, 0), max(length or 0, 0), insert or "", counter)
                     read += again
-                rows.append((before, tree.tokens, len(changes), read, content)[: 4 + with_text])
-            made = [pa.array(c) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 4
+                rows.append((before, counted.tokens, len(changes), read, *([content, counted.leaves] if with_text else [])))
             if rows:
+                made = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *made], schema.names)
 
     return source.mapInArrow(run, schema)

@@ -46,10 +46,10 @@ class WordEncoder:
         self.pool = np.empty(POOL_IDS, np.uint32)
         self.used = 0
 
-    def word_ids(self, word: str) -> list[int]:
-        """Ids of one word; a special token written out in it gets its own id, as the tokenizer does it."""
+    def word_ids(self, word: str, special: bool = False) -> list[int]:
+        """Ids of one word; ``special`` marks words in which a special token is written out, which gets its own id."""
         low = word.lower()
-        if not _PLAIN.fullmatch(low) or self.special.search(word.encode()):
+        if special or not _PLAIN.fullmatch(low):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         pieces = [low] if low.isalpha() else _PIECES.findall(low)
         ids = []
@@ -62,9 +62,9 @@ class WordEncoder:
             ids += self.pieces[piece]
         return ids
 
-    def _add(self, block: Block, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _add(self, block: Block, hashes: np.ndarray, at: np.ndarray, special: set[int]) -> tuple[np.ndarray, np.ndarray]:
         """Encode the words at these positions; where their ids start in the pool, and how many."""
-        found = [self.word_ids(block.word_bytes(i).decode("utf-8", "replace")) for i in at.tolist()]
+        found = [self.word_ids(block.word_bytes(i).decode("utf-8", "replace"), i in special) for i in at.tolist()]
         sizes = np.fromiter(map(len, found), np.int32, len(found))
         total = int(sizes.sum(dtype=np.int64))
         if self.used + total > len(self.pool):
@@ -86,17 +86,17 @@ class WordEncoder:
             self.keys[:], self.used = 0, 0
             self.pool = self.pool[:POOL_IDS]
         hashes = block.word_hash
-        special = [m.start() for m in self.special.finditer(block.data)]
+        special = {int(np.searchsorted(block.word_starts, m.start(), "right")) - 1 for m in self.special.finditer(block.data)}
         if special:
             # The hash of a word may ignore case, but special tokens don't.
-            hashes, at = hashes.copy(), np.unique(np.searchsorted(block.word_starts, special, "right") - 1)
+            hashes, at = hashes.copy(), list(special)
             hashes[at] = ~hashes[at]
         slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
         missing = np.flatnonzero(self.keys[slot] != hashes)
         starts, sizes = self.starts[slot], self.sizes[slot]
         if len(missing):
             new, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
-            new_starts, new_sizes = self._add(block, new, missing[first])
+            new_starts, new_sizes = self._add(block, new, missing[first], special)
             starts[missing], sizes[missing] = new_starts[inverse], new_sizes[inverse]
         ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
         flat = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)

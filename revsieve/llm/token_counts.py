@@ -107,6 +107,11 @@ class TokenTree:
 
     def _replace(self, first: int, last: int, pieces: list[str], counter: TokenCounter) -> None:
         """Put pre-tokens in place of the leaves from first to last; more leaves are made if theirs would grow too large."""
+        if len(pieces) <= 2 * RUN:
+            for leaf in range(first + 1, last + 1):
+                self._set(leaf, 0, 0)
+            self._set(first, sum(map(len, pieces)), int(counter.counts(pieces).sum()))
+            return
         places = last - first + 1
         grown = len(pieces) > 2 * RUN * places
         n = max(1, -(-len(pieces) // RUN))

@@ -9,7 +9,7 @@ and the rows are read with a declared all-text schema
 one positional CSV stream schema cannot map by name; reading each file by its
 own header keeps every column in place.
 
-Each micro-batch (at most ``maxFilesPerTrigger`` files) runs as one
+Each micro-batch (files up to ``max_bytes_per_trigger`` in all) runs as one
 distributed job; the per-file stages group by ``export_file``, so every file
 is still cleaned, de-duplicated and reported alone.  Progress is
 checkpointed, so a restart resumes after the last committed file.  Every
@@ -41,17 +41,19 @@ from revsieve.sources.folders import replace_partitions
 from revsieve.sources.landing import glob_to_regex
 from revsieve.sources.csv_files import parse_header
 
+# A micro-batch costs some seconds whatever it holds, so small files are taken many at once.
+BYTES_PER_TRIGGER = 8 << 30
 SKIP_SCHEMA = "export_file string, reason string, missing array<string>"
 
 
 def landing_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64, max_file_age: str = "36500d"
+    spark: SparkSession, landing_dir: str, max_bytes_per_trigger: int = BYTES_PER_TRIGGER, max_file_age: str = "36500d"
 ) -> DataFrame:
-    """New files of the landing folder, oldest modification first, a bounded number per trigger."""
+    """New files of the landing folder, oldest modification first, up to a total size per trigger."""
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "false")
         .load(landing_dir)
@@ -87,8 +89,8 @@ def per_file_batches(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler: validate the landed files, then run ``job`` on their rows at once.
 
-    The micro-batch holds at most ``maxFilesPerTrigger`` file entries (path,
-    time, length), so collecting it is bounded.  Jobs keep every file's
+    Only the micro-batch's file entries (path, time, length) and header lines
+    are collected; the stream's source lists them there, too.  Jobs keep every file's
     result apart by grouping on ``export_file``.
     """
     name_re = glob_to_regex(pattern)
@@ -135,7 +137,7 @@ def start_file_stream(
     job: FileJob,
     available_now: bool = True,
     required: list[str] = REQUIRED_COLUMNS,
-    max_files_per_trigger: int = 64,
+    max_bytes_per_trigger: int = BYTES_PER_TRIGGER,
     max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Start the landing stream with ``job`` run once per landed file.
@@ -143,7 +145,7 @@ def start_file_stream(
     Files whose header lacks a ``required`` column are skipped and reported.
     """
     handler = per_file_batches(spark, relative_to, skipped_dir, job, required=required)
-    writer = landing_stream(spark, landing_dir, max_files_per_trigger, max_file_age).writeStream.foreachBatch(handler).option(
+    writer = landing_stream(spark, landing_dir, max_bytes_per_trigger, max_file_age).writeStream.foreachBatch(handler).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -32,6 +32,17 @@ def test_replayed_file_without_rows_has_no_output(spark, tmp_path):
     assert run(spark, tmp_path, "second") == {"land/b c.csv": "bad fit"}
 
 
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    (tmp_path / "land").mkdir()
+    for i in range(70):
+        made_up_export(tmp_path / "land" / f"{i}.csv", f"text {i}", 1e9 + i)
+    batches = []
+    job = lambda _, rows, files: batches.append((len(files), rows.count()))
+    folders = [f"{tmp_path}/{name}" for name in ("land", "", "checkpoint", "skipped")]
+    FA.start_file_stream(spark, *folders, job).awaitTermination()
+    assert batches == [(70, 70)]
+
+
 def test_headers_of_many_files_take_one_job(spark, tmp_path):
     expected = {}
     for i in range(12):

@@ -123,7 +123,7 @@ def per_file_batches(
             _write_per_file(spark.createDataFrame(skipped, SKIP_SCHEMA), [name for name, *_ in skipped], skipped_dir)
         if ok:
             listed = spark.createDataFrame(ok, "file_path string, header_line string, export_file string")
-            job(spark, csv_files.read_export_files(spark, listed, relative_to=relative_to), [name for *_, name in ok])
+            job(spark, csv_files.read_export_files(spark, listed, relative_to=relative_to, numbered=False), [name for *_, name in ok])
 
     return handle
 

@@ -85,8 +85,11 @@ class CuratedTable:
         merged = F.col("export_file").isin(files)
         new, current = self.versions().where(merged), self._current()
         # Reviews that one of the files had won may go back to a version of any other file.
-        lost = current.where(merged).select("review_id")
-        touched = new.select(bucket.alias("bucket")).union(current.where(merged).select("bucket")).distinct()
+        # Stored, since Spark then knows how few they are and doesn't shuffle all versions to find theirs.
+        path = new_run_folder(self.spark, "lost-reviews")
+        current.where(merged).select("review_id", "bucket").write.parquet(path)
+        lost = self.spark.read.schema("review_id string, bucket int").parquet(path)
+        touched = new.select(bucket.alias("bucket")).union(lost.select("bucket")).distinct()
         buckets = sorted(r["bucket"] for r in touched.collect())
         if not buckets:
             return
@@ -94,16 +97,5 @@ class CuratedTable:
         if not lost.isEmpty():
             rivals = rivals.unionByName(self.versions().where(~merged).join(lost, "review_id", "left_semi"))
         best = newest_versions(rivals.unionByName(new), keep=["file_modified"]).withColumn("bucket", bucket)
-        # Stored first: the partitions to replace are among those just read.
-        path = new_run_folder(self.spark, "curated-buckets")
-        best.write.parquet(path)
-        best = self.spark.read.schema(best.schema).parquet(path)
-        filled = {r["bucket"] for r in best.select("bucket").distinct().collect()}
-        (
-            best.hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{self.folder}/current")
-        )
-        replace_partitions(self.spark, f"{self.folder}/current", "bucket", [str(b) for b in buckets if b not in filled], None)
+        by_bucket = best.hint("rebalance", "bucket").write.partitionBy("bucket")
+        replace_partitions(self.spark, f"{self.folder}/current", "bucket", [str(b) for b in buckets], by_bucket.parquet)

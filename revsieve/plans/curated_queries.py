@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revsieve.operators.curate import review_history
 from revsieve.operators.curated_reports import reviews_by_category, words_by_sentiment
@@ -38,11 +37,10 @@ def retract_export_file(spark: SparkSession, tables_dir: str, export_file: str |
     """Merge all files, take one back out (the newest that the table names, unless given) and return the table."""
     table = merged_table(spark, tables_dir)
     if export_file is None:
-        named = table.versions().join(table.reviews().select("export_file").distinct(), "export_file", "left_semi")
-        newest = named.orderBy(F.desc("file_modified"), F.desc("export_file")).head()
+        newest = table.newest_file()
         if newest is None:
             return table.reviews()
-        export_file = newest["export_file"]
+        export_file = newest
     table.retract(export_file)
     return table.reviews()
 

@@ -52,6 +52,11 @@ class CuratedTable:
         """The table: one row per review id."""
         return self._current().select(*CURATED_COLUMNS)
 
+    def newest_file(self) -> str | None:
+        """The newest file (then greatest path) that the table names."""
+        newest = self._current().agg(F.max(F.struct("file_modified", "export_file")).alias("f")).first()["f"]
+        return newest and newest["export_file"]
+
     def _retracted(self) -> DataFrame:
         return self._read("retracted", RETRACTED_SCHEMA)
 

@@ -77,6 +77,16 @@ def test_merge_replay_and_retract(spark, tmp_path):
     assert stored(table) == {}
 
 
+def test_newest_file_is_one_that_the_table_names(spark, tmp_path):
+    labelled = made_up_files(spark)
+    table = CuratedTable(spark, str(tmp_path / "table"))
+    assert table.newest_file() is None
+    # All reviews of file c except r5 are won by file d.
+    for files, newest in ((["a", "b"], "b"), (["c"], "c"), (["d"], "d")):
+        table.merge(labelled.where(F.col("export_file").isin(files)), files)
+        assert table.newest_file() == newest
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     labelled = made_up_files(spark)
     table = CuratedTable(spark, str(tmp_path / "table"))

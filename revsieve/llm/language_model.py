@@ -34,8 +34,8 @@ COUNTING_BLOCK_BYTES = 2 << 20
 IDS_AT_ONCE = 400_000
 #: Step size of the pass over all texts.
 LEARNING_RATE = 0.005
-#: Weight of the corpus shares in a word's probability, and the steps a factor of ten that they are rounded down to.
-SHARE_WEIGHT = 0.8
+#: Weight of the corpus shares in a word's probability (the rest is the attention model's), and the steps a factor of ten that they are rounded down to.
+SHARE_WEIGHT = 0.1
 SHARE_STEPS = 24
 LN10 = math.log(10)
 

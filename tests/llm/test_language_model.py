@@ -86,4 +86,4 @@ def test_all_texts_are_learned_from(spark, vocabulary):
     rows = score_texts(df, F.col("doc_id") >= 20, vocabulary, sample_texts=1).filter("doc_id < 20").collect()
     per_word = sum(r.score for r in rows) / sum(r.n_tokens for r in rows)
     # Eight equally common words: shares alone give log10(1/8).
-    assert per_word > math.log10(1 / 8) + 0.03
+    assert per_word > math.log10(1 / 8) + 0.3

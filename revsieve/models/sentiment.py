@@ -59,8 +59,17 @@ def _Concat():
 
 
 def train(train_rows: DataFrame, **kw) -> PipelineModel:
-    """Fit on rows with ``review_content`` and ``sentiment``."""
-    return sentiment_pipeline(**kw).fit(train_rows.where(F.col("review_content").isNotNull()))
+    """Fit on rows with ``review_content`` and ``sentiment``; their words are counted once for all fits."""
+    rows = train_rows.where(F.col("review_content").isNotNull())
+    *counting, idf, head = sentiment_pipeline(**kw).getStages()
+    terms = Pipeline(stages=counting).fit(rows)
+    counted = terms.transform(rows).select("label", "tf").persist()
+    try:
+        weights = idf.fit(counted)
+        model = head.fit(weights.transform(counted))
+    finally:
+        counted.unpersist()
+    return PipelineModel([*terms.stages, weights, model])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-from revsieve.models.sentiment import held_out
+from revsieve.models.sentiment import held_out, predict, train
 from revsieve.plans import pipeline_queries as PQ
 
 
@@ -18,3 +18,19 @@ def test_held_out_accuracy_beats_majority(spark, sf001):
 def test_held_out_rule(spark):
     df = spark.createDataFrame([("R10",), ("R13",), ("R14",), ("R9",), (None,)], "review_id string")
     assert [r[0] for r in df.select(held_out("review_id")).collect()] == [True, True, False, False, None]
+
+
+def test_words_are_counted_once_for_all_fits(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Reviews made up for the test.
+    rows = spark.createDataFrame([("good sound", "positive"), ("bad fit", "negative")] * 20, "review_content string, sentiment string")
+    model = train(rows.mapInArrow(counted, rows.schema))
+    # Once for the labels, once for the words.
+    assert read.value == 80
+    assert {(r.sentiment, r.predicted) for r in predict(model, rows).collect()} == {("positive", "positive"), ("negative", "negative")}

@@ -90,12 +90,30 @@ def clean_full(df: DataFrame) -> DataFrame:
     payload = [c for c in PAYLOAD_COLUMNS if c in df.columns]
     check_required_columns(payload)
     kept = filters.apply_format_rules(df.select(*payload), payload)
-    survivors = _clean_columns(filters.drop_columns_with_nulls(kept, protect=PROTECTED_COLUMNS))
+    return _clean_survivors(filters.drop_columns_with_nulls(kept, protect=PROTECTED_COLUMNS))
+
+
+def _clean_survivors(survivors: DataFrame) -> DataFrame:
+    """Steps 3 and 5-8 of the full stage, over the columns that are kept."""
     non_packed = [c for c in survivors.columns if c not in PACKED_COLUMNS]
-    out = _flag_unpack_dedup(survivors)
+    out = _flag_unpack_dedup(_clean_columns(survivors))
     return out.select(*non_packed, "suspicious_review", *PACKED_COLUMNS)
 
 
+def surviving_columns(df: DataFrame) -> DataFrame:
+    """(export_file, columns): the payload columns that :func:`clean_full` keeps of each file with rows that pass the format rules."""
+    kept = filters.apply_format_rules(df.select("export_file", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
+    whole = lambda c: F.lit(True) if c in PROTECTED_COLUMNS else F.count_if(F.col(c).isNull()) == 0
+    names = F.array_compact(F.array(*[F.when(whole(c), F.lit(c)) for c in PAYLOAD_COLUMNS]))
+    return kept.groupBy("export_file").agg(names.alias("columns"))
+
+
+def clean_full_alike(df: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`clean_full` on each of several files of which the same ``columns`` survive; ``export_file`` comes first."""
+    kept = filters.apply_format_rules(df.select("export_file", *PAYLOAD_COLUMNS), PAYLOAD_COLUMNS)
+    return _clean_survivors(kept.select("export_file", *columns))
+
+
 def clean_full_per_file(df: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Full clean stage applied to every file alone, in one distributed job.
 

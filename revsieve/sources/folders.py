@@ -58,6 +58,41 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     folder.switch(new, folder.path, folder.to_path(parent, f"_replaced/{name}-{folder.run}"))
 
 
+class StagedFolders:
+    """Folders that are written together beside ``path`` and take its place one after the other.
+
+    What is left of them goes when the context ends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.folder = spark, _Folder(spark, path)
+        self.parent, self.name = self.folder.path.getParent(), self.folder.path.getName()
+        self.root = self.folder.to_path(self.parent, f"_new-{self.name}-{self.folder.run}")
+        self.number = 0
+
+    def __enter__(self) -> StagedFolders:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.folder.files.delete(self.root, True)
+
+    def path(self, name: str) -> str:
+        return f"{self.root.toString()}/{name}"
+
+    def partition(self, name: str, column: str, value: str) -> str:
+        return f"{name}/{self.folder.partition_name(column, value)}"
+
+    def switch(self, name: str, copy: bool = False) -> None:
+        """Put the staged folder, or a copy of it, in the place of ``path``."""
+        self.number += 1
+        new, files = self.folder.to_path(self.root, name), self.folder.files
+        if copy:
+            twin = self.folder.to_path(self.root, f"copy-{self.number}")
+            self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(files, new, files, twin, False, self.spark._jsc.hadoopConfiguration())
+            new = twin
+        self.folder.switch(new, self.folder.path, self.folder.to_path(self.parent, f"_replaced/{self.name}-{self.folder.run}-{self.number}"))
+
+
 def replace_partitions(
     spark: SparkSession, path: str, column: str, values: list[str], write: Callable[[str], None] | None
 ) -> None:

@@ -110,14 +110,14 @@ def ingest_latest_export(
     f = chosen[0]
     if check:
         check(f)
-    started = _now()
+    started = now()
     loaded = promote_file(spark, exports, f["file_path"], raw_path)
-    run = (_next_run_id(log), f["file_name"], f["modified_at"], started, _now(), landing.SUCCEEDED, loaded.count(), None)
+    run = (_next_run_id(log), f["file_name"], f["modified_at"], started, now(), landing.SUCCEEDED, loaded.count(), None)
     _append_runs(log_path, spark.createDataFrame([run], LOG_SCHEMA))
     return loaded
 
 
-def _now() -> dt.datetime:
+def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -127,6 +127,20 @@ def promote_file(spark: SparkSession, exports: DataFrame, file_path: str, raw_pa
     return rows_of_file(read_raw_zone(spark, raw_path, raw_zone_schema(exports)), file_path)
 
 
+def promote_files(spark: SparkSession, exports: DataFrame, raw_path: str) -> DataFrame:
+    """Store the rows of several files in the raw zone, as :func:`promote_file` does for one; returns the whole raw zone."""
+    _write_raw(exports, raw_path)
+    return read_raw_zone(spark, raw_path, raw_zone_schema(exports))
+
+
+def log_runs(spark: SparkSession, log_path: str, runs: list[tuple]) -> int:
+    """Log finished runs (all columns of the log but the first) in one go; returns the first one's number."""
+    first = _next_run_id(read_ingest_log(spark, log_path))
+    if runs:
+        _append_runs(log_path, spark.createDataFrame([(first + i, *run) for i, run in enumerate(runs)], LOG_SCHEMA))
+    return first
+
+
 class LoggedRun:
     """A run that is logged when it takes a file, and again when it ends.
 
@@ -136,7 +150,7 @@ class LoggedRun:
 
     def __init__(self, spark: SparkSession, log_path: str, file: Row):
         self.spark, self.log_path, self.file = spark, log_path, file
-        self.run_id, self.started = _next_run_id(read_ingest_log(spark, log_path)), _now()
+        self.run_id, self.started = _next_run_id(read_ingest_log(spark, log_path)), now()
         self._log(None, None, None, None)
 
     def _log(self, finished: dt.datetime | None, status: str | None, rows: int | None, error: str | None) -> None:
@@ -144,11 +158,11 @@ class LoggedRun:
         _append_runs(self.log_path, self.spark.createDataFrame([entry], LOG_SCHEMA))
 
     def succeeded(self, rows: int) -> None:
-        self._log(_now(), landing.SUCCEEDED, rows, None)
+        self._log(now(), landing.SUCCEEDED, rows, None)
 
     def rejected(self, error: Exception) -> None:
         """The file itself is at fault: no later run takes it."""
-        self._log(_now(), landing.FAILED, None, str(error))
+        self._log(now(), landing.FAILED, None, str(error))
 
     def stopped(self, error: BaseException) -> None:
         """The run failed before its end: a later run takes the file again."""
@@ -194,7 +208,7 @@ def drain_landing_backlog(
     pending = pending.select("load_round", "file_path", "file_name", "modified_at").checkpoint(eager=True)
     if not pending.take(1):
         return spark.createDataFrame([], "file_path string, load_round int, rows_loaded bigint")
-    started = _now()
+    started = now()
     rows = rows_of_files(exports, pending)
     _write_raw(rows, raw_path)
     raw = read_raw_zone(spark, raw_path, raw_zone_schema(exports))
@@ -205,7 +219,7 @@ def drain_landing_backlog(
         .select("file_path", "file_name", "modified_at", "load_round", F.coalesce("n", F.lit(0)).cast("long").alias("rows_loaded"))
         .checkpoint(eager=True)
     )
-    finished = _now()
+    finished = now()
     first_id = _next_run_id(log)
     _append_runs(
         log_path,

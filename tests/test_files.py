@@ -190,6 +190,85 @@ def test_a_file_that_always_fails_is_given_up(spark, tmp_path, monkeypatch):
         folder_runs.training_pairs_from_folder(spark, *folders, attempts=2)
 
 
+def _land_made_up(folder, number, **cells):
+    """A small made-up export file; lower numbers are newer."""
+    row = dict.fromkeys(brute.PAYLOAD, f"p{number}") | {"discount_percentage": "9%", "rating": "4.5", "user_id": "U" * 30, "user_name": "Ann"} | cells
+    folder.mkdir(exist_ok=True)
+    (folder / f"f {number}.csv").write_text(",".join(row) + "\n" + (",".join(row.values()) + "\n") * 2)
+    os.utime(folder / f"f {number}.csv", (1e9 - number, 1e9 - number))
+
+
+def test_all_open_files_equal_single_runs(spark, tmp_path):
+    land = tmp_path / "land +%é"
+    _land_made_up(land, 0)
+    _land_made_up(land, 1, img_link="", review_content="one two")
+    _land_made_up(land, 2, discount_percentage="none")
+    (land / "bad.csv").write_text("user_id,rating\nU,4\n")
+    os.utime(land / "bad.csv", (1e9 - 1, 1e9 - 1))
+    _land_made_up(land, 3, product_name="")
+    single, together = ([str(land), *[str(tmp_path / kind / name) for name in ("raw", "log", "out")]] for kind in ("single", "together"))
+    expected, stored = [], None
+    while True:
+        try:
+            stored = folder_runs.label_landing_folder(spark, *single)
+            expected.append(("SUCCEEDED", stored.count(), stored.columns))
+        except ValueError:
+            expected.append(("FAILED", None, None))
+        except FileNotFoundError:
+            break
+    runs = folder_runs.label_open_files(spark, *together).orderBy("run_id").collect()
+    assert [(r.status, r.training_rows, r.training_columns) for r in runs] == expected
+    assert [n for _, n, _ in expected] == [1, None, 1, 0, 1]
+    log = lambda folders: [
+        (r.run_id, r.file_name, r.modified_at, r.status, r.rows_written, r.error)
+        for r in ingest.run_entries(ingest.read_ingest_log(spark, folders[2])).orderBy("run_id").collect()
+    ]
+    assert log(together) == log(single)
+    raw = lambda folders: sorted(map(tuple, spark.read.parquet(folders[1]).collect()), key=repr)
+    assert raw(together) == raw(single)
+    output = csv_files.read_csv_dataset(spark, f"{together[3]}/training_dataset", stored.schema)
+    assert output.collect() == stored.collect()
+    kept = sorted(os.listdir(f"{together[3]}/_replaced"))
+    header_only = [p.read_text() for p in (tmp_path / "together" / "out" / "_replaced" / kept[2]).glob("part-*.csv")]
+    assert len(kept) == 3 and header_only == [",".join(expected[3][2]) + "\n"]
+    assert folder_runs.label_open_files(spark, *together).count() == 0
+
+
+def test_more_files_need_no_more_jobs(spark, tmp_path):
+    jobs = {}
+    for n in (2, 9):
+        for number in range(n):
+            _land_made_up(tmp_path / f"land{n}", number)
+        spark.sparkContext.setJobGroup(f"files-{n}", "")
+        folders = [str(tmp_path / f"{name}{n}") for name in ("land", "raw", "log", "out")]
+        assert folder_runs.label_open_files(spark, *folders).count() == n
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"files-{n}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[9] <= jobs[2] + 3
+
+
+def test_a_failing_file_stops_no_run_before_it(spark, tmp_path, monkeypatch):
+    for number in range(4):
+        _land_made_up(tmp_path / "land", number)
+    folders = [str(tmp_path / name) for name in ("land", "raw", "log", "out")]
+    read = csv_files.read_export_files
+
+    def broken(spark, files):
+        if any(r.file_path.endswith("2.csv") for r in files.collect()):
+            raise OSError("unreadable")
+        return read(spark, files)
+
+    monkeypatch.setattr(csv_files, "read_export_files", broken)
+    for _ in range(2):
+        with pytest.raises(OSError, match="unreadable"):
+            folder_runs.label_open_files(spark, *folders, attempts=2)
+    assert [r.training_rows for r in folder_runs.label_open_files(spark, *folders, attempts=2).collect()] == [1]
+    runs = ingest.run_entries(ingest.read_ingest_log(spark, folders[2])).orderBy("run_id").collect()
+    assert [(r.file_name, r.status) for r in runs] == [
+        ("f 0.csv", "SUCCEEDED"), ("f 1.csv", "SUCCEEDED"), ("f 2.csv", "FAILED"), ("f 2.csv", "FAILED"), ("f 3.csv", "SUCCEEDED")
+    ]
+
+
 def test_quoted_header_names_and_positions_without_a_sort(spark, tmp_path):
     # Made-up files; the second one has quoted names, one with a comma, and a quoted line break.
     (tmp_path / "a.csv").write_text("rating,user_id\n1,A\n2,B\n")

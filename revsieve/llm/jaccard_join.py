@@ -106,9 +106,13 @@ def link_family(
     rarity = np.empty(len(shingles), np.int64)
     rarity[np.argsort(counts, kind="stable")] = np.arange(len(shingles))
     flat = rarity[inverse]
+    # The rarest shingles stand in one set only, so no other set can be found by them.
+    alone = int(np.count_nonzero(counts == 1))
+    del inverse
     members = [np.sort(flat[e - n : e]) for e, n in zip(ends.tolist(), sizes.tolist())]
     index: dict[int, list[int]] = {}
     group = np.arange(len(ids))
+    no_answers = np.empty(0, np.int32), np.empty(0, np.int32)
     answers: list[tuple[np.ndarray, np.ndarray]] = []
     present = np.zeros(len(shingles), bool)
     edges = []
@@ -119,9 +123,9 @@ def link_family(
     for y, own in enumerate(members):
         size = int(sizes[y])
         smallest = int(np.searchsorted(sizes, _needed(percent, size)))
-        prefix = own[: size - _needed(percent, size) + 1].tolist()
+        prefix = own[: size - _needed(percent, size) + 1]
         found = []
-        for token in prefix:
+        for token in prefix[np.searchsorted(prefix, alone) :].tolist():
             entries = index.setdefault(token, [])
             if entries and entries[-1] >= smallest:
                 found.append(np.array(entries))
@@ -165,7 +169,8 @@ def link_family(
                 if group[z] != group[y]:
                     edges.append((ids[z], ids[y]))
                     group[group == group[z]] = group[y]
-        answers.append((known, known_overlap))
+        # Sets of one side are never compared, so there an answer could bound no other.
+        answers.append(no_answers if across else (known.astype(np.int32), known_overlap.astype(np.int32)))
     return edges, {i: n for i, n in zip(ids, links.tolist()) if n}
 
 

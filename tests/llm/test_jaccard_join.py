@@ -1,7 +1,9 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from revsieve.llm import jaccard_join
@@ -73,3 +75,17 @@ def test_tables_loaded_twice_and_near_copies_without_a_key(spark):
     expected = Counter((rows[i][0], n, smallest[c], links) for i, (n, c, links) in want.items())
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(tuple(r) for r in got) == expected
+
+
+def test_comparing_two_blocks_keeps_no_answers():
+    """Made-up near copies, half on each side: what a comparison holds must not grow with their pairs."""
+    r = np.random.default_rng(3)
+    base = r.integers(0, 2**63, 40, dtype=np.uint64)
+    peaks = []
+    for n in (600, 1200):
+        sets = [np.unique(np.where(r.random(40) < 0.1, r.integers(0, 2**63, 40, dtype=np.uint64), base)) for _ in range(n)]
+        tracemalloc.start()
+        jaccard_join.link_family(list(range(n)), sets, [1] * n, [i % 2 for i in range(n)], 80)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2.5 * peaks[0]

@@ -63,6 +63,14 @@ def lay_out(texts: list[np.ndarray], start_id: int) -> tuple[np.ndarray, np.ndar
     return inputs.reshape(-1, STRIDE), scored, targets.reshape(-1, STRIDE)[scored]
 
 
+def _rows(texts: list[np.ndarray], start_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs in rows of one stride and the ids that each row predicts (-1: none)."""
+    inputs, scored, wanted = lay_out(texts, start_id)
+    targets = np.full(inputs.shape, -1, np.int64)
+    targets[scored] = wanted
+    return inputs, targets
+
+
 def follower_cells(texts: list[np.ndarray], start_id: int, vocabulary: int) -> np.ndarray:
     """For every id a cell of the table (id, group of the id before it), as one number."""
     after = np.concatenate(texts)
@@ -128,27 +136,24 @@ class AttentionModel:
         """log10 probability of every id of the texts, in their order."""
         if not texts:
             return np.empty(0, np.float32)
-        inputs, scored, targets = lay_out(texts, self.start_id)
+        inputs, targets = _rows(texts, self.start_id)
         chances = []
         mask = self._mask()
         keys, values = self.vectors @ self.key, self.vectors @ self.value
         ones = np.ones(2 * STRIDE, np.float32)
-        for a in range(0, len(scored), WINDOWS_AT_ONCE):
-            rows, wanted = scored[a : a + WINDOWS_AT_ONCE], targets[a : a + WINDOWS_AT_ONCE]
-            # Rows follow each other, with a text's row of start ids between them at most.
-            low, rows = rows[0] - 1, rows - rows[0] + 1
-            now = inputs[low : low + rows[-1] + 1]
-            k, v, x = keys[now], values[now], self.vectors[now]
-            q = (x.reshape(-1, SIZE) @ self.query).reshape(x.shape)[rows]
-            weights = q @ _windows(k)[rows - 1].transpose(0, 2, 1)
+        for a in range(1, len(inputs), WINDOWS_AT_ONCE):
+            now, ids = inputs[a - 1 : a + WINDOWS_AT_ONCE], targets[a : a + WINDOWS_AT_ONCE].reshape(-1)
+            # Whole rows are copied faster by take than by an index.
+            k, v, x = keys.take(now, axis=0), values.take(now, axis=0), self.vectors.take(now[1:], axis=0)
+            q = (x.reshape(-1, SIZE) @ self.query).reshape(x.shape)
+            weights = q @ _windows(k).transpose(0, 2, 1)
             weights += mask
             _power(weights)
-            mixed = weights @ _windows(v)[rows - 1]
-            mixed /= (weights.reshape(-1, 2 * STRIDE) @ ones).reshape(len(rows), STRIDE, 1)
-            mixed += x[rows]
+            mixed = weights @ _windows(v)
+            mixed /= (weights.reshape(-1, 2 * STRIDE) @ ones).reshape(len(x), STRIDE, 1)
+            mixed += x
             logits = mixed.reshape(-1, SIZE) @ self.output
             logits += self.bias
-            ids = wanted.reshape(-1)
             _power(logits)
             right = logits[np.arange(len(ids)), self.classes[ids]]
             chance = np.log10(right / (logits @ np.ones(CLASSES, np.float32))) + self.in_class[ids]
@@ -166,10 +171,8 @@ class Training:
 
     def learn(self, texts: list[np.ndarray], rate: float, most: int = 512) -> None:
         """One pass over the texts, in at least 64 batches of windows that follow each other, and at ``most`` so many windows each."""
-        inputs, scored, wanted = lay_out(texts, self.model.start_id)
+        inputs, targets = _rows(texts, self.model.start_id)
         batch = min(most, len(inputs) // 64 + 1)
-        targets = np.full(inputs.shape, -1, np.int64)
-        targets[scored] = wanted
         starts = np.arange(1, len(inputs), batch)
         for a in self.random.permutation(starts).tolist():
             self._step(inputs[a - 1 : a + batch], targets[a : a + batch].reshape(-1), rate)
@@ -178,7 +181,7 @@ class Training:
         """Fit to the ids wanted from the second stride on; each stride is context for itself and the next one."""
         p, squares = {k: getattr(self.model, k) for k in WEIGHTS}, self.squares
         flat = lambda t: t.reshape(-1, SIZE)
-        c = p["vectors"][context]
+        c = p["vectors"].take(context, axis=0)
         x = c[1:]
         project = lambda t, name: (flat(t) @ p[name]).reshape(t.shape)
         q, k, v = project(x, "query"), project(c, "key"), project(c, "value")
@@ -189,7 +192,9 @@ class Training:
         w /= _sums(w)
         h = w @ values
         h += x
-        error = _power(flat(h) @ p["output"] + p["bias"])
+        error = flat(h) @ p["output"]
+        error += p["bias"]
+        _power(error)
         error /= _sums(error)
         error[np.arange(len(wanted)), self.model.classes[wanted]] -= 1
         error[wanted < 0] = 0
@@ -203,8 +208,8 @@ class Training:
         def back(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
             """What the strides get back as context of the next one and of themselves."""
             both = weights.transpose(0, 2, 1) @ rows
-            found = np.zeros_like(c)
-            found[:-1] = both[:, :STRIDE]
+            found = np.empty_like(c)
+            found[:-1], found[-1] = both[:, :STRIDE], 0
             found[1:] += both[:, STRIDE:]
             return found
 
@@ -213,17 +218,19 @@ class Training:
         g |= {"query": flat(x).T @ flat(dq), "key": flat(c).T @ flat(dk), "value": flat(c).T @ flat(dv)}
         allowed = _distance >= 0
         g["near"] = np.bincount(_distance[allowed], ds.sum(axis=0)[allowed], 2 * STRIDE).astype(np.float32)
-        dc = (flat(dk) @ p["key"].T + flat(dv) @ p["value"].T).reshape(c.shape)
-        dc[1:] += dh + (flat(dq) @ p["query"].T).reshape(x.shape)
+        dc = (flat(dk) @ p["key"].T).reshape(c.shape)
+        dc += (flat(dv) @ p["value"].T).reshape(c.shape)
+        dh += (flat(dq) @ p["query"].T).reshape(x.shape)
+        dc[1:] += dh
         # Short numbers are sorted by their digits, which is much faster.
         by_id = np.argsort(context.astype(np.min_scalar_type(len(p["vectors"]))), axis=None, kind="stable")
         ids = context.reshape(-1)[by_id]
         first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-        ids, dvectors = ids[first], np.add.reduceat(flat(dc)[by_id], first, axis=0)
+        ids, dvectors = ids[first], np.add.reduceat(flat(dc).take(by_id, axis=0), first, axis=0)
         for name, grad in g.items():
             squares[name] = 0.99 * squares[name] + 0.01 * grad**2
             p[name] -= rate * grad / np.sqrt(squares[name] + 1e-10)
-        squares["vectors"][ids] = own = 0.95 * squares["vectors"][ids] + 0.05 * dvectors**2
+        squares["vectors"][ids] = own = 0.95 * squares["vectors"].take(ids, axis=0) + 0.05 * dvectors**2
         p["vectors"][ids] -= rate * dvectors / np.sqrt(own + 1e-10)
 
 

@@ -13,7 +13,7 @@ from functools import cache
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_of_letter() -> dict[str, int]:
+def letter_bytes() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others, in order, as letters from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -28,6 +28,6 @@ def byte_encoding(vocabulary_path: str):
     with open(vocabulary_path, encoding="utf-8") as file:
         stored = json.load(file)
     special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-    letters = _byte_of_letter()
+    letters = letter_bytes()
     ranks = {bytes(letters[c] for c in piece): i for piece, i in stored["model"]["vocab"].items() if piece not in special}
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)

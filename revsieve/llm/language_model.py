@@ -30,6 +30,8 @@ from revsieve.llm.words import Block, map_texts
 
 #: Words in the table that every task gets, at most.
 MAX_HEAD_WORDS = 1_000_000
+#: Entries of the index to that table.
+HEAD_SLOTS = 1 << 21
 COUNTING_BLOCK_BYTES = 2 << 20
 IDS_AT_ONCE = 400_000
 #: Step size of the pass over all texts.
@@ -57,6 +59,21 @@ def _head(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], c[order]
 
 
+def _head_slots(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For the last bits of a hash, the place of the most common word that has them."""
+    slots, by_count = np.zeros(HEAD_SLOTS, np.int32), np.argsort(counts, kind="stable")
+    slots[words[by_count] & (HEAD_SLOTS - 1)] = by_count
+    return slots
+
+
+def _places(own: np.ndarray, words: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Where each hash stands in the sorted ``words``, or would: most are found at once, the others by a search."""
+    places = slots[own & (HEAD_SLOTS - 1)]
+    others = np.flatnonzero(words[places] != own)
+    places[others] = np.minimum(np.searchsorted(words, own[others]), len(words) - 1)
+    return places
+
+
 def _share_code(log10_share: np.ndarray | float) -> np.ndarray:
     """A word's share as one byte, never rounded up; 0 is kept for words without one."""
     return np.minimum(np.ceil(-SHARE_STEPS * np.asarray(log10_share)) + 1, 255)
@@ -65,7 +82,7 @@ def _share_code(log10_share: np.ndarray | float) -> np.ndarray:
 def _encoded(docs: DataFrame, head: tuple[np.ndarray, np.ndarray], vocabulary_path: str, total: float) -> DataFrame:
     """Ids of each text, the part of the baseline that the head words give, and the other words."""
     words, counts = head
-    terms = np.log10((counts + 0.5) / total)
+    terms, slots = np.log10((counts + 0.5) / total), _head_slots(words, counts)
 
     def encode(block: Block) -> list[np.ndarray | pa.Array]:
         if not hasattr(encode, "numbers"):
@@ -76,7 +93,7 @@ def _encoded(docs: DataFrame, head: tuple[np.ndarray, np.ndarray], vocabulary_pa
         own = block.word_hash.view(np.int64)
         known, term = np.zeros(len(own), bool), np.zeros(len(own))
         if len(words):
-            place = np.minimum(np.searchsorted(words, own), len(words) - 1)
+            place = _places(own, words, slots)
             known = words[place] == own
             term = np.where(known, terms[place], 0.0)
         sums = lambda x: np.bincount(block.word_text, x, len(block))
